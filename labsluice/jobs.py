@@ -14,12 +14,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labsluice.plans import listing, plate_reports, quality, samples
+from labsluice.operators.lineage import ScratchArea
+from labsluice.plans import forms, listing, plate, plate_reports, quality, records, runs, samples
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
 from labsluice.session import job_dir
+from labsluice.sinks import tables, workbooks
 from labsluice.sources.tables import Area
 
 # Run clock used when a job is called without one.
@@ -294,3 +297,87 @@ def sample_link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of sample ids and layout codes."""
     out = job_dir(spark, "sample_link_groups")
     return quality.sample_link_groups(record_blocks_load(spark, tables_dir), out)
+
+
+# --- sinks and scheduled runs -------------------------------------------------
+
+def placeholder_on_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plate results as text, or one row of single spaces when there are none."""
+    return tables.placeholder_if_empty(plate_report_load(spark, tables_dir))
+
+
+def typed_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the plate results table under its declared types; return the table."""
+    store = runs.RunStore(spark, job_dir(spark, "typed_table_replace"))
+    return tables.replace_typed_table(plate_report_load(spark, tables_dir), "plate_results",
+                                      runs.PLATE_TABLE, store.path("tables"))
+
+
+def plate_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plate results exported to workbooks in source order."""
+    p = _plate(spark, tables_dir)
+    rows = p.load().join(p.files.select(F.col("path").alias("_file"), "_dir_rank"), "_file")
+    cols = [c for c in plate.LOAD_COLUMNS if c not in ("_file", "_pos", "dateinsert")]
+    return workbooks.export_workbooks(rows, cols, ["_dir_rank", "_file", "_pos"],
+                                      job_dir(spark, "plate_report_workbooks"), "plate")
+
+
+def record_blocks_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record-block results exported to workbooks in source order."""
+    r = _records(spark, tables_dir)
+    rows = r.load().join(r.files.select(F.col("path").alias("_file"), "_dir_rank"), "_file")
+    cols = [c for c in records.LOAD_COLUMNS if c not in ("_file", "_block", "dateinsert")]
+    return workbooks.export_workbooks(rows, cols, ["_dir_rank", "_file", "_block"],
+                                      job_dir(spark, "record_blocks_workbooks"), "record")
+
+
+def enrollment_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrollment rows exported to workbooks, each starting with the sentinel row."""
+    rows = _forms(spark, tables_dir).load(with_doc_id=True)
+    return workbooks.export_workbooks(rows, list(forms.FORM_COLUMNS),
+                                      ["_dir_rank", "_file", "_pos"],
+                                      job_dir(spark, "enrollment_workbooks"), "enrollment",
+                                      sentinel=forms.SENTINEL)
+
+
+def run_audit(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Outcome and row counts per listed file and pipeline for one run."""
+    return runs.run_audit(_area(spark, tables_dir), run_ts)
+
+
+def text_reports_run(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                     run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Scheduled run over the text folders; returns the run's audit rows."""
+    store = runs.RunStore(spark, store_dir or job_dir(spark, "text_reports_run"))
+    return runs.text_reports_run(_area(spark, tables_dir), store, run_id, run_ts)
+
+
+def forms_run(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+              run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Scheduled run over the form folders; returns the run's audit rows."""
+    store = runs.RunStore(spark, store_dir or job_dir(spark, "forms_run"))
+    return runs.forms_run(_area(spark, tables_dir), store, run_id, run_ts)
+
+
+def drain_backlog_in_runs(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """Run number of each pending form when runs take at most ``n`` documents each."""
+    out = job_dir(spark, "drain_backlog_in_runs")
+    scratch = ScratchArea(spark, "drain-backlog")
+    try:
+        runs.backlog_plan(_area(spark, tables_dir), n, scratch).write.parquet(out)
+    finally:
+        scratch.close()
+    return spark.read.parquet(out)
+
+
+def reject_reasons_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Rejected rows, blocks and documents per pipeline and reason."""
+    area = _area(spark, tables_dir)
+    parts = [PlateReport(area, run_ts).rejects().withColumn("pipeline", F.lit("plate")),
+             RecordBlocks(area, run_ts).rejects().withColumn("pipeline", F.lit("record")),
+             EnrollmentForms(area, run_ts).rejects().withColumn("pipeline", F.lit("enrollment"))]
+    allr = parts[0].select("pipeline", "_file", "reason")
+    for p in parts[1:]:
+        allr = allr.unionByName(p.select("pipeline", "_file", "reason"))
+    return allr.groupBy("pipeline", "reason").agg(
+        F.count(F.lit(1)).alias("n_rejects"), F.countDistinct("_file").alias("n_files"))

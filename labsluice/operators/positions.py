@@ -67,3 +67,29 @@ def last_position(df: DataFrame, keys: Sequence[str], order: str, out: str,
     """
     value = F.col(order) if where is None else F.when(where, F.col(order))
     return df.groupBy(*keys).agg(F.max(value).alias(out))
+
+
+def global_index(df: DataFrame, order: Sequence[str], out: str, scratch) -> DataFrame:
+    """Add ``out``: the 0-based position of each row in the total order ``order``.
+
+    ``order`` must be unique per row. The frame is range-partitioned and
+    sorted, written once to ``scratch`` (so every later read sees the same
+    partitions), and each row's position is its rank inside its partition plus
+    the row count of the partitions before it. Only one count per partition
+    reaches the driver.
+    """
+    sorted_df = (df.orderBy(*order)
+                 .withColumn("_part", F.spark_partition_id())
+                 .withColumn("_mid", F.monotonically_increasing_id()))
+    stored = scratch.materialize(sorted_df, "sorted")
+    first = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))
+    counts = sorted(first.collect(), key=lambda r: r["_part"])
+    offsets, acc = [], 0
+    for r in counts:
+        offsets.append((r["_part"], acc, r["_m0"]))
+        acc += r["_n"]
+    spark = df.sparkSession
+    off = spark.createDataFrame(offsets, "_part int, _off long, _m0 long")
+    return (stored.join(F.broadcast(off), "_part")
+            .withColumn(out, F.col("_off") + F.col("_mid") - F.col("_m0"))
+            .drop("_part", "_mid", "_off", "_m0"))

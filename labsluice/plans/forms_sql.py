@@ -51,8 +51,7 @@ FORM_CTES = f"""
 ENROLLMENT_FORMS_LOAD_SQL = f"""WITH {FORM_CTES}
 SELECT * EXCLUDE (doc_id, _dir_rank) FROM form_load"""
 
-ENROLLMENT_FORMS_REJECTS_SQL = f"""WITH {FORM_CTES}
-SELECT _file, -1 AS _pos,
+FORM_REJECTS_SELECT = """SELECT _file, -1 AS _pos,
        CASE WHEN NOT _has_table THEN 'no extracted table' ELSE 'table is not 13 cells wide' END AS reason,
        NULL AS raw
 FROM form_shapes WHERE NOT _accepted
@@ -65,6 +64,9 @@ SELECT _file, _pos,
        array_to_string(cells, '|') AS raw
 FROM form_kept WHERE _bad_int OR _bad_date OR _long_comments OR _too_long"""
 
+ENROLLMENT_FORMS_REJECTS_SQL = f"""WITH {FORM_CTES}
+{FORM_REJECTS_SELECT}"""
+
 BLANK_FORM_LINES_SQL = f"""WITH {FORM_CTES}
 SELECT s._file,
        coalesce(count(d._pos), 0) AS n_lines,

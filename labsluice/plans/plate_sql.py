@@ -93,8 +93,7 @@ PLATE_CTES = f"""
 PLATE_REPORT_LOAD_SQL = f"""WITH {PLATE_CTES}
 SELECT * EXCLUDE (file_id) FROM plate_load"""
 
-PLATE_REPORT_REJECTS_SQL = f"""WITH {PLATE_CTES}
-SELECT _file, _pos,
+PLATE_REJECTS_SELECT = f"""SELECT _file, _pos,
        concat_ws('; ', CASE WHEN _bad_date THEN 'DATE: is not a M/d/yyyy date' END,
                        CASE WHEN _too_long THEN 'text over 50 characters' END) AS reason,
        raw
@@ -104,6 +103,9 @@ SELECT f.path AS _file, -1 AS _pos, 'header line missing' AS reason, NULL AS raw
 FROM plate_files f LEFT JOIN plate_per_file p USING (file_id)
 WHERE p._header IS NULL"""
 
+PLATE_REPORT_REJECTS_SQL = f"""WITH {PLATE_CTES}
+{PLATE_REJECTS_SELECT}"""
+
 _verbatim = ",\n       ".join(f"{_meta(v, False)} AS {k}" for k, v in META.items())
 
 PLATE_RUN_METADATA_SQL = f"""WITH {PLATE_CTES}

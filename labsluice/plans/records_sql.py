@@ -67,8 +67,7 @@ RECORD_CTES = f"""
 RECORD_BLOCKS_LOAD_SQL = f"""WITH {RECORD_CTES}
 SELECT * EXCLUDE (file_id) FROM record_load"""
 
-RECORD_BLOCKS_REJECTS_SQL = f"""WITH {RECORD_CTES}
-SELECT _file, -1 AS _block,
+RECORD_REJECTS_SELECT = """SELECT _file, -1 AS _block,
        concat_ws('; ', CASE WHEN n_records % 6 <> 0 THEN 'record count not a multiple of six' END,
                        CASE WHEN n_sequences > 1 THEN 'blocks differ in tag sequence' END) AS reason,
        NULL AS raw
@@ -80,6 +79,9 @@ SELECT _file, _block,
        raw
 FROM record_judged WHERE aligned AND (_extra OR _too_long)"""
 
+RECORD_BLOCKS_REJECTS_SQL = f"""WITH {RECORD_CTES}
+{RECORD_REJECTS_SELECT}"""
+
 TAGGED_RECORDS_SQL = f"""WITH {RECORD_CTES}
 SELECT _file, _pos, tag, code, component, value, date FROM record_tagged"""
 

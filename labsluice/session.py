@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
+import os
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +60,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpoints at the shared folder if unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/labsluice/rdd-checkpoints")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    The package is zipped into the shared folder and added with
+    ``addPyFile``, so executors that did not install it can still run the
+    Pandas functions of the workbook, PDF and streaming jobs.
+    """
+    if spark.conf.get("spark.labsluice.shipped", "false") == "true":
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    data = buf.getvalue()
+    digest = hashlib.sha1(data).hexdigest()[:12]
+    from labsluice.sinks.storage import filesystem
+
+    target = f"{shared_dir(spark)}/labsluice/pkg/labsluice-{digest}.zip"
+    fs, path = filesystem(target)
+    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(path) as out:
+        out.write(data)
+    spark.sparkContext.addPyFile(target if "://" in target else path)
+    spark.conf.set("spark.labsluice.shipped", "true")
