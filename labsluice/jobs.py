@@ -24,6 +24,8 @@ from labsluice.plans.records import RecordBlocks
 from labsluice.session import job_dir
 from labsluice.sinks import tables, workbooks
 from labsluice.sources.tables import Area
+from labsluice.streaming import jobs as stream_jobs
+from labsluice.streaming.ingest import StreamStore
 
 # Run clock used when a job is called without one.
 DEFAULT_RUN_TS = dt.datetime(2022, 1, 1, 6, 0, 0, 123456)
@@ -381,3 +383,54 @@ def reject_reasons_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_
         allr = allr.unionByName(p.select("pipeline", "_file", "reason"))
     return allr.groupBy("pipeline", "reason").agg(
         F.count(F.lit(1)).alias("n_rejects"), F.countDistinct("_file").alias("n_files"))
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _stream_store(spark: SparkSession, name: str, store_dir: str | None):
+    return StreamStore(spark, store_dir or job_dir(spark, name))
+
+
+def plate_report_stream(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                        store_dir: str | None = None, **kw) -> DataFrame:
+    """Plate rows ingested incrementally, once per delivery, with file_id."""
+    return stream_jobs.plate_report_stream(
+        _area(spark, tables_dir), _stream_store(spark, "plate_report_stream", store_dir), run_ts, **kw)
+
+
+def record_blocks_stream(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                         store_dir: str | None = None, **kw) -> DataFrame:
+    """Record-block rows ingested incrementally, once per delivery, with file_id."""
+    return stream_jobs.record_blocks_stream(
+        _area(spark, tables_dir), _stream_store(spark, "record_blocks_stream", store_dir), run_ts, **kw)
+
+
+def enrollment_forms_stream(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                            store_dir: str | None = None, **kw) -> DataFrame:
+    """Enrollment rows ingested incrementally, once per document, with doc_id."""
+    return stream_jobs.enrollment_forms_stream(
+        _area(spark, tables_dir), _stream_store(spark, "enrollment_forms_stream", store_dir),
+        run_ts, **kw)
+
+
+def stream_results_per_hour(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                            store_dir: str | None = None, **kw) -> DataFrame:
+    """Record results per run hour, merged by key as files arrive."""
+    return stream_jobs.stream_results_per_hour(
+        _area(spark, tables_dir), _stream_store(spark, "stream_results_per_hour", store_dir),
+        run_ts, **kw)
+
+
+def stream_latest_delivery(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                           **kw) -> DataFrame:
+    """Latest delivered version per path, upserted as listings arrive."""
+    return stream_jobs.stream_latest_delivery(
+        _area(spark, tables_dir), _stream_store(spark, "stream_latest_delivery", store_dir), **kw)
+
+
+def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                                    store_dir: str | None = None, **kw) -> DataFrame:
+    """Daily plate-well counts with an event-time watermark on the run time."""
+    return stream_jobs.stream_watermarked_daily_counts(
+        _area(spark, tables_dir), _stream_store(spark, "stream_watermarked_daily_counts", store_dir),
+        run_ts, **kw)

@@ -14,13 +14,18 @@ _typed = ", ".join(
 
 # The form pipeline's CTEs: form_docs, form_table, form_shapes, form_data,
 # form_kept, form_load.
-FORM_CTES = f"""
-  form_docs AS (
+LATEST_FORMS = """
     SELECT * EXCLUDE (rn) FROM (
       SELECT f.*, d.folder_rank AS _dir_rank, d.site,
              row_number() OVER (PARTITION BY f.path ORDER BY f.modified_ts DESC, f.doc_id DESC) AS rn
       FROM form_files f JOIN drop_folders d ON f.folder = d.folder
-      WHERE suffix(f.file_name, '.pdf')) WHERE rn = 1),
+      WHERE suffix(f.file_name, '.pdf')) WHERE rn = 1"""
+
+
+def form_ctes(files_sql: str) -> str:
+    """The CTEs over a given document set (a SELECT of form deliveries with folder rank)."""
+    return f"""
+  form_docs AS ({files_sql}),
   form_table AS (
     SELECT r.doc_id, d.path AS _file, d._dir_rank, r.row_no, r.cells,
            row_number() OVER (PARTITION BY r.doc_id ORDER BY r.row_no) - 1 AS _rank
@@ -48,6 +53,9 @@ FORM_CTES = f"""
     FROM form_kept
     WHERE NOT _bad_int AND NOT _bad_date AND NOT _long_comments AND NOT _too_long)"""
 
+
+FORM_CTES = form_ctes(LATEST_FORMS)
+
 ENROLLMENT_FORMS_LOAD_SQL = f"""WITH {FORM_CTES}
 SELECT * EXCLUDE (doc_id, _dir_rank) FROM form_load"""
 

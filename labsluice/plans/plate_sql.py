@@ -70,8 +70,10 @@ _meta_cols = ",\n           ".join(f"{_meta(k, True)} AS {('_date_text' if k ==
 _too_long = " OR ".join(f"coalesce(length({c}) > 50, false)" for c in BODY + ("instrument_id", "time", "operator"))
 
 # The plate pipeline's CTEs: plate_files, plate_ranked, plate_per_file, plate_bound.
-PLATE_CTES = f"""
-  plate_files AS ({text_files_cte('Evolis')}),
+def plate_ctes(files_sql: str) -> str:
+    """The CTEs over a given file set (a SELECT of deliveries with folder rank)."""
+    return f"""
+  plate_files AS ({files_sql}),
   plate_ranked AS ({ranked_lines_cte('plate_files')}),
   plate_per_file AS ({PER_FILE_CTE}),
   plate_body AS (
@@ -90,6 +92,9 @@ PLATE_CTES = f"""
            instrument_id, time, date, operator, DATE '2022-01-01' AS dateinsert, file_id
     FROM plate_bound WHERE NOT _bad_date AND NOT _too_long)"""
 
+
+PLATE_CTES = plate_ctes(text_files_cte('Evolis'))
+
 PLATE_REPORT_LOAD_SQL = f"""WITH {PLATE_CTES}
 SELECT * EXCLUDE (file_id) FROM plate_load"""
 

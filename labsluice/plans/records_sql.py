@@ -21,8 +21,10 @@ _too_long = " OR ".join(f"coalesce(length({c}) > 50, false)" for c in
 
 # The record pipeline's CTEs: record_files, record_ranked, record_tagged,
 # record_chunks, record_blocks, record_verdicts, record_judged, record_load.
-RECORD_CTES = f"""
-  record_files AS ({text_files_cte('PR4100')}),
+def record_ctes(files_sql: str) -> str:
+    """The CTEs over a given file set (a SELECT of deliveries with folder rank)."""
+    return f"""
+  record_files AS ({files_sql}),
   record_ranked AS ({ranked_lines_cte('record_files')}),
   record_all AS (
     SELECT file_id, _file, line_no AS _pos, rank, text,
@@ -64,6 +66,9 @@ RECORD_CTES = f"""
            DATE '2022-01-01' AS dateinsert, file_id
     FROM record_judged WHERE aligned AND NOT _extra AND NOT _too_long)"""
 
+
+RECORD_CTES = record_ctes(text_files_cte('PR4100'))
+
 RECORD_BLOCKS_LOAD_SQL = f"""WITH {RECORD_CTES}
 SELECT * EXCLUDE (file_id) FROM record_load"""
 
