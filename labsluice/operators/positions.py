@@ -32,23 +32,29 @@ def dense_index(df: DataFrame, keys: Sequence[str], order: str, out: str,
     """Add ``out``: the 0-based position of each row within ``keys`` by ``order``.
 
     ``order`` must be an integral column that is unique within ``keys``
-    (deduplicate first). Work per task is bounded by ``width`` rows plus the
-    number of buckets of the largest key. With ``total``, also add the row
-    count of each key, taken from the same per-bucket counts.
+    (remove copies first with an aggregate, which combines them map-side).
+    Work per task is bounded by ``width`` rows plus the number of buckets of
+    the largest key. With ``total``, also add the row count of each key.
+
+    The data is shuffled once, on (keys, bucket): rows are numbered inside
+    their bucket, per-bucket counts are read off that numbering without a
+    further shuffle, and only the small table of bucket offsets moves again.
     """
     keys = list(keys)
+    part = [*keys, "_bkt"]
     b = df.withColumn("_bkt", _bucket(order, width))
-    counts = b.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    within = Window.partitionBy(*part).orderBy(order)
+    local = b.withColumn("_r", F.row_number().over(within))
+    counts = local.groupBy(*part).agg(F.max("_r").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bkt") \
         .rowsBetween(Window.unboundedPreceding, -1)
     extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
-    offsets = counts.select(*keys, "_bkt",
+    offsets = counts.select(*part,
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
                             *extra)
-    within = Window.partitionBy(*keys, "_bkt").orderBy(order)
-    return (b.join(offsets, [*keys, "_bkt"])
-            .withColumn(out, (F.col("_off") + F.row_number().over(within) - 1).cast("long"))
-            .drop("_bkt", "_off"))
+    return (local.join(offsets, part)
+            .withColumn(out, (F.col("_off") + F.col("_r") - 1).cast("long"))
+            .drop("_bkt", "_off", "_r"))
 
 
 def chunk_rows(df: DataFrame, index: str, size: int = 6,

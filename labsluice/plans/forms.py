@@ -98,7 +98,7 @@ class EnrollmentForms:
         rows = (self.rows_source
                 .where((F.col("page_no") == lay.page_no) & (F.col("table_no") == lay.table_no))
                 .select("doc_id", "row_no", "cells")
-                .dropDuplicates(["doc_id", "row_no"])
+                .distinct()
                 .join(d, "doc_id"))
         return dense_index(rows, ["doc_id"], "row_no", "_rank")
 

@@ -74,16 +74,24 @@ def plate_files(area: Area, latest: bool = True) -> DataFrame:
 
 
 def file_layout(ranked: DataFrame, layout: PlateLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Per file: header text, raw metadata lines, last non-empty rank, line count."""
+    """Per file: header text, raw metadata lines, last non-empty rank, line count.
+
+    One aggregate: the few lines at fixed ranks are collected as (rank, text)
+    pairs (an object hash aggregate, no sort) next to the numeric facts.
+    """
     rank, text = F.col("rank"), F.col("text")
-    tail = ranked.groupBy("file_id").agg(
-        F.max(F.when(text != "", rank)).alias("_last"),
-        F.count(F.lit(1)).alias("_n_lines"))
     wanted = (layout.header_rank, *layout.meta_ranks)
-    picks = ranked.where(rank.isin(*wanted)).groupBy("file_id").agg(
-        F.max(F.when(rank == layout.header_rank, text)).alias("_header"),
-        *[F.max(F.when(rank == r, text)).alias(f"_m{r}") for r in layout.meta_ranks])
-    return tail.join(picks, "file_id", "left")
+    agg = ranked.groupBy("file_id").agg(
+        F.max(F.when(text != "", rank)).alias("_last"),
+        F.count(F.lit(1)).alias("_n_lines"),
+        F.collect_list(F.when(rank.isin(*wanted), F.struct(rank.alias("r"), text.alias("t"))))
+        .alias("_picked"))
+
+    def pick(r):
+        return F.get(F.filter("_picked", lambda x: x["r"] == F.lit(r)), 0)["t"]
+
+    return agg.select("file_id", "_last", "_n_lines", pick(layout.header_rank).alias("_header"),
+                      *[pick(r).alias(f"_m{r}") for r in layout.meta_ranks])
 
 
 def meta_value(key: str, layout: PlateLayout = DEFAULT_LAYOUT,

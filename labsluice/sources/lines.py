@@ -27,6 +27,8 @@ def ranked_lines(files: DataFrame, report_lines: DataFrame) -> DataFrame:
     """Lines of the given files with ``rank`` (0 = first line) and ``_file``.
 
     ``files`` needs ``file_id`` and ``path``; the join keeps only their lines.
+    Repeated deliveries are removed by an aggregate that combines copies
+    map-side, so even a line delivered very many times stays cheap.
     """
     f = files.select("file_id", F.col("path").alias("_file"))
     lines = clean_lines(report_lines.join(f, "file_id"))
