@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # Python steps get whole PDF files as rows; keep Arrow batches small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
