@@ -28,7 +28,9 @@ def _bucket(order: str, width: int) -> Column:
 
 
 def dense_index(df: DataFrame, keys: Sequence[str], order: str, out: str,
-                width: int = DEFAULT_BUCKET_WIDTH, total: str | None = None) -> DataFrame:
+                width: int = DEFAULT_BUCKET_WIDTH, total: str | None = None,
+                flag: str | None = None, flag_out: str | None = None,
+                flag_total: str | None = None, skip: int = 0) -> DataFrame:
     """Add ``out``: the 0-based position of each row within ``keys`` by ``order``.
 
     ``order`` must be an integral column that is unique within ``keys``
@@ -36,6 +38,12 @@ def dense_index(df: DataFrame, keys: Sequence[str], order: str, out: str,
     Work per task is bounded by ``width`` rows plus the number of buckets of
     the largest key. With ``total``, also add the row count of each key.
 
+    With ``flag`` (a boolean column), also number the flagged rows whose
+    position is at least ``skip``: ``flag_out`` is their 0-based index among
+    such rows (null for others) and ``flag_total`` their count per key. This
+    comes from the same pass, so selecting rows and numbering them again
+    needs no second shuffle.
+
     The data is shuffled once, on (keys, bucket): rows are numbered inside
     their bucket, per-bucket counts are read off that numbering without a
     further shuffle, and only the small table of bucket offsets moves again.
@@ -45,16 +53,43 @@ def dense_index(df: DataFrame, keys: Sequence[str], order: str, out: str,
     b = df.withColumn("_bkt", _bucket(order, width))
     within = Window.partitionBy(*part).orderBy(order)
     local = b.withColumn("_r", F.row_number().over(within))
-    counts = local.groupBy(*part).agg(F.max("_r").alias("_n"))
+    aggs = [F.max("_r").alias("_n")]
+    if flag:
+        upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = local.withColumn("_fr", F.sum(F.col(flag).cast("long")).over(upto))
+        aggs += [F.max("_fr").alias("_nf")]
+        aggs += [F.max(F.when(F.col("_r") == j, F.col("_fr"))).alias(f"_p{j}")
+                 for j in range(1, skip + 1)]
+    counts = local.groupBy(*part).agg(*aggs)
     before = Window.partitionBy(*keys).orderBy("_bkt") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    extra = [F.sum("_n").over(Window.partitionBy(*keys)).alias(total)] if total else []
-    offsets = counts.select(*part,
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-                            *extra)
-    return (local.join(offsets, part)
-            .withColumn(out, (F.col("_off") + F.col("_r") - 1).cast("long"))
-            .drop("_bkt", "_off", "_r"))
+    whole = Window.partitionBy(*keys)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keep = [*part, "_off"]
+    if total:
+        offsets = offsets.withColumn(total, F.sum("_n").over(whole))
+        keep.append(total)
+    if flag:
+        # Flagged rows of this bucket that sit at a position below ``skip``.
+        # The longest prefix of the bucket that lies below ``skip`` counts.
+        low = F.lit(0).cast("long")
+        for j in range(1, skip + 1):
+            low = F.when((F.col("_off") < skip) & (F.col("_n") >= j)
+                         & (F.lit(skip) - F.col("_off") >= j),
+                         F.coalesce(F.col(f"_p{j}"), F.lit(0))).otherwise(low)
+        offsets = (offsets.withColumn("_low", low)
+                   .withColumn("_foff", F.coalesce(F.sum("_nf").over(before), F.lit(0)))
+                   .withColumn("_skipped", F.sum("_low").over(whole))
+                   .withColumn(flag_total, F.sum("_nf").over(whole) - F.col("_skipped")))
+        keep += ["_foff", "_skipped", flag_total]
+    out_df = (local.join(offsets.select(*keep), part)
+              .withColumn(out, (F.col("_off") + F.col("_r") - 1).cast("long")))
+    if flag:
+        counted = F.col(flag) & (F.col(out) >= skip)
+        out_df = out_df.withColumn(
+            flag_out, F.when(counted, F.col("_foff") + F.col("_fr") - 1 - F.col("_skipped"))
+            .cast("long")).drop("_fr", "_foff", "_skipped")
+    return out_df.drop("_bkt", "_off", "_r")
 
 
 def chunk_rows(df: DataFrame, index: str, size: int = 6,

@@ -11,8 +11,8 @@ A file whose record count is not a multiple of six, or whose blocks do not
 all share one tag sequence, is rejected whole: a shifted block would assign
 results to the wrong sample.
 
-Plan shape: ranked lines (skew-safe), a second skew-safe index over the kept
-records, one aggregate per (file, block) and a per-file verdict joined back.
+Plan shape: one skew-safe ranking pass that also numbers the kept records,
+one aggregate per (file, block) and a per-file verdict joined back.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from labsluice.functions.text import (
     split_fields,
     strip_chars,
 )
-from labsluice.operators.positions import chunk_rows, dense_index
+from labsluice.operators.positions import chunk_rows
 from labsluice.sources.folders import RECORD_TOKEN, text_files
 from labsluice.sources.lines import ranked_lines
 from labsluice.sources.tables import Area
@@ -79,7 +79,13 @@ class RecordBlocks:
         self.run_ts = run_ts
         self.layout = layout
         self.files = record_files(area) if files is None else files
-        self.ranked = ranked_lines(self.files, area.report_lines)
+        # Lines that can be records (non-empty, tag not dropped); those after
+        # the leading lines are numbered among themselves in the ranking pass.
+        tag = na_tokens_to_null(field(split_fields(F.col("text")), 0))
+        is_record = (F.col("text") != "") & (tag.isNull() | ~tag.isin(*layout.dropped_tags))
+        self.ranked = ranked_lines(self.files, area.report_lines, flag=is_record,
+                                   skip=layout.skip_lines, flag_out="_i",
+                                   flag_total="_n_records")
 
     def tagged(self) -> DataFrame:
         """Kept records with tag, test code, component, value and date."""
@@ -87,19 +93,17 @@ class RecordBlocks:
         f = split_fields(F.col("text"))
         tag = na_tokens_to_null(field(f, 0))
         parts = F.split(strip_chars(na_tokens_to_null(field(f, 2)), lay.code_strip), r"\^", -1)
-        rec = (self.ranked.where((F.col("rank") >= lay.skip_lines) & (F.col("text") != ""))
-               .select("file_id", "_file", F.col("line_no").alias("_pos"), "rank", "text",
-                       tag.alias("tag"), field(f, 2).alias("_f2"),
-                       field(parts, 0).alias("code"), field(parts, 1).alias("component"),
-                       F.size(parts).alias("_n_parts"),
-                       na_tokens_to_null(field(f, 3)).alias("value"),
-                       na_tokens_to_null(field(f, 6)).alias("date")))
-        return rec.where(F.col("tag").isNull() | ~F.col("tag").isin(*lay.dropped_tags))
+        return (self.ranked.where(F.col("_i").isNotNull())
+                .select("file_id", "_file", F.col("line_no").alias("_pos"), "rank", "text",
+                        "_i", "_n_records", tag.alias("tag"), field(f, 2).alias("_f2"),
+                        field(parts, 0).alias("code"), field(parts, 1).alias("component"),
+                        F.size(parts).alias("_n_parts"),
+                        na_tokens_to_null(field(f, 3)).alias("value"),
+                        na_tokens_to_null(field(f, 6)).alias("date")))
 
     def chunks(self) -> DataFrame:
         """Kept records numbered into blocks of six per file, with the file's record count."""
-        idx = dense_index(self.tagged(), ["file_id"], "rank", "_i", total="_n_records")
-        out = chunk_rows(idx, "_i", self.layout.block_size)
+        out = chunk_rows(self.tagged(), "_i", self.layout.block_size)
         return out.withColumn("complete",
                               F.pmod(F.col("_n_records"), F.lit(self.layout.block_size)) == 0)
 

@@ -23,13 +23,22 @@ def clean_lines(report_lines: DataFrame) -> DataFrame:
     return report_lines.distinct().withColumn("text", strip_trailing_cr("text"))
 
 
-def ranked_lines(files: DataFrame, report_lines: DataFrame) -> DataFrame:
+def ranked_lines(files: DataFrame, report_lines: DataFrame, flag=None, skip: int = 0,
+                 flag_out: str = "_i", flag_total: str = "_n_flagged") -> DataFrame:
     """Lines of the given files with ``rank`` (0 = first line) and ``_file``.
 
     ``files`` needs ``file_id`` and ``path``; the join keeps only their lines.
     Repeated deliveries are removed by an aggregate that combines copies
     map-side, so even a line delivered very many times stays cheap.
+
+    With ``flag`` (a column over ``text``), the flagged lines at rank
+    ``skip`` or later are also numbered among themselves (``flag_out``, with
+    their count per file in ``flag_total``) in the same pass.
     """
     f = files.select("file_id", F.col("path").alias("_file"))
     lines = clean_lines(report_lines.join(f, "file_id"))
-    return dense_index(lines, ["file_id"], "line_no", "rank")
+    if flag is None:
+        return dense_index(lines, ["file_id"], "line_no", "rank")
+    return dense_index(lines.withColumn("_flag", flag), ["file_id"], "line_no", "rank",
+                       flag="_flag", flag_out=flag_out, flag_total=flag_total,
+                       skip=skip).drop("_flag")

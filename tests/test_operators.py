@@ -142,3 +142,28 @@ def test_connected_components_match_union_find(spark):
     finally:
         scratch.close()
     assert got == want
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 1 << 18])
+def test_flagged_index_skips_first_rows(spark, width):
+    rnd = random.Random(5)
+    rows = []
+    for k in range(12):
+        values = rnd.sample(range(200), rnd.randrange(0, 25))
+        rows += [(k, o, rnd.random() < 0.6) for o in values]
+    rows += [(99, o, o % 3 != 0) for o in range(0, 10**6, 997)]   # one dominating key
+    df = spark.createDataFrame(rows, "k long, o long, f boolean")
+    got = {(r["k"], r["o"]): (r["i"], r["fi"], r["nf"]) for r in dense_index(
+        df, ["k"], "o", "i", width=width, flag="f", flag_out="fi", flag_total="nf",
+        skip=2).collect()}
+    want = {}
+    by_key = {}
+    for k, o, f in rows:
+        by_key.setdefault(k, []).append((o, f))
+    for k, items in by_key.items():
+        items.sort()
+        kept = [o for i, (o, f) in enumerate(items) if f and i >= 2]
+        for i, (o, f) in enumerate(items):
+            fi = kept.index(o) if (f and i >= 2) else None
+            want[(k, o)] = (i, fi, len(kept))
+    assert got == want
