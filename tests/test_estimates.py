@@ -2,8 +2,6 @@
 
 import os
 
-import duckdb
-
 import oracle
 from labsluice import jobs
 from labsluice.plans import reports_sql
@@ -56,4 +54,3 @@ def test_qc_drift_flags_are_consistent(spark, data_root):
     for r in rows:
         if r["z"] is not None:
             assert r["drifted"] == (abs(r["z"]) > 2.0)
-    assert duckdb is not None
