@@ -75,7 +75,8 @@ def enrolled_results(forms: EnrollmentForms, history: DataFrame) -> DataFrame:
 
 def results_without_enrollment(forms: EnrollmentForms, history: DataFrame) -> DataFrame:
     """Non-control samples with results but no enrollment row."""
-    enrolled = forms.load().select(F.trim("sample_ID").alias("sample")).where("sample IS NOT NULL")
+    enrolled = (forms.load().select(F.trim("sample_ID").alias("sample"))
+                .where("sample IS NOT NULL").distinct())
     counts = history.where(not_qc("sample")).groupBy("sample").agg(
         F.count(F.lit(1)).alias("n_results"))
     return counts.join(enrolled, "sample", "left_anti")
@@ -85,7 +86,9 @@ def enrollment_without_results(forms: EnrollmentForms, history: DataFrame) -> Da
     """Enrollment rows whose sample no instrument has reported on."""
     e = forms.load().where(F.col("sample_ID").isNotNull()).select(
         "_file", "_pos", F.trim("sample_ID").alias("sample"), "enroll_date")
-    return e.join(history.select("sample"), "sample", "left_anti") \
+    # Distinct keys first: a control sample can dominate the history, and an
+    # anti join does not split a hot key on its right side.
+    return e.join(history.select("sample").distinct(), "sample", "left_anti") \
         .select("_file", "_pos", "sample", "enroll_date")
 
 
