@@ -17,20 +17,25 @@ ARCHIVE_STAMP = "yyyyMMdd_HHmmssSSSSSS"
 LOG_STAMP = "yyyyMMdd_HH:mm:ss"
 
 
-def _ts(run_ts: dt.datetime | Column) -> Column:
+def run_clock(run_ts: dt.datetime | Column) -> Column:
+    """The run time as a wall-clock ``timestamp_ntz`` literal.
+
+    Built from its ISO text, so neither the Python process's nor the Spark
+    session's time zone can shift it.
+    """
     if isinstance(run_ts, Column):
         return run_ts
-    return F.lit(run_ts).cast("timestamp_ntz")
+    return F.lit(run_ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def run_date(run_ts: dt.datetime | Column) -> Column:
     """The load date stamped on every loaded row."""
-    return F.to_date(_ts(run_ts))
+    return F.to_date(run_clock(run_ts))
 
 
 def log_stamp(run_ts: dt.datetime | Column) -> Column:
     """Run time as written in audit messages."""
-    return F.date_format(_ts(run_ts), LOG_STAMP)
+    return F.date_format(run_clock(run_ts), LOG_STAMP)
 
 
 def archive_name(file_name: Column | str, run_ts: dt.datetime | Column) -> Column:
@@ -45,5 +50,5 @@ def archive_name(file_name: Column | str, run_ts: dt.datetime | Column) -> Colum
     suffix = F.when(has_dot, F.concat(F.lit("."), F.regexp_extract(name, r"\.([^.]*)$", 1))) \
         .otherwise(F.lit(""))
     stamped = F.concat(F.lit(ARCHIVE_PREFIX + "_"), stem, F.lit("_"),
-                       F.date_format(_ts(run_ts), ARCHIVE_STAMP), suffix)
+                       F.date_format(run_clock(run_ts), ARCHIVE_STAMP), suffix)
     return F.when(name.startswith(ARCHIVE_PREFIX), name).otherwise(stamped)

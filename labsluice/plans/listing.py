@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labsluice.functions.stamps import archive_name, log_stamp
+from labsluice.functions.stamps import archive_name, log_stamp, run_clock
 from labsluice.sources.folders import (
     FORM_SUFFIX,
     PLATE_TOKEN,
@@ -84,7 +84,7 @@ def archive_ledger_update(area: Area, run_id: int, run_ts: dt.datetime) -> DataF
     f = not_in_ledger(consumable_files(area), area.ingest_ledger)
     return f.select(F.lit(run_id).cast("long").alias("run_id"), "path", "modified_ts",
                     archive_name("file_name", run_ts).alias("archive_name"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("consumed_ts"))
+                    run_clock(run_ts).alias("consumed_ts"))
 
 
 def archive_names(area: Area, run_ts: dt.datetime) -> DataFrame:
