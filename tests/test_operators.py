@@ -167,3 +167,18 @@ def test_flagged_index_skips_first_rows(spark, width):
             fi = kept.index(o) if (f and i >= 2) else None
             want[(k, o)] = (i, fi, len(kept))
     assert got == want
+
+
+def test_run_clock_ignores_the_session_time_zone(spark):
+    from labsluice.functions.stamps import run_clock, run_date
+
+    run = dt.datetime(2020, 6, 29, 23, 45, 0, 123456)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        r = spark.range(1).select(run_clock(run).alias("t"), run_date(run).alias("d"),
+                                  archive_name(F.lit("a.txt"), run).alias("a")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r["t"] == run and r["d"] == dt.date(2020, 6, 29)
+    assert r["a"] == "arc_a_20200629_234500123456.txt"
