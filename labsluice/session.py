@@ -58,12 +58,6 @@ def job_dir(spark: SparkSession, job: str, run_tag: str | None = None) -> str:
     return f"{shared_dir(spark)}/labsluice/{job}/{tag}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder if unset."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/labsluice/rdd-checkpoints")
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
@@ -83,12 +77,8 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     data = buf.getvalue()
     digest = hashlib.sha1(data).hexdigest()[:12]
-    from labsluice.sinks.storage import filesystem
+    from labsluice.sinks.storage import write_file
 
-    target = f"{shared_dir(spark)}/labsluice/pkg/labsluice-{digest}.zip"
-    fs, path = filesystem(target)
-    fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-    with fs.open_output_stream(path) as out:
-        out.write(data)
-    spark.sparkContext.addPyFile(target if "://" in target else path)
+    target = f"{shared_dir(spark)}/labsluice/pkg/labsluice-{digest}-{uuid.uuid4().hex[:8]}.zip"
+    spark.sparkContext.addPyFile(write_file(spark, target, data))
     spark.conf.set("spark.labsluice.shipped", "true")

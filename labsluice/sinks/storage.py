@@ -1,8 +1,43 @@
-"""File access for sinks that write outside Spark's writers (workbooks)."""
+"""Files that are no tables (workbooks, archives, packages), on Spark's own storage.
+
+Everything goes through Hadoop's file systems, so a path means the same here
+as in ``spark.read``: no worker writes to its own disk, and any store that
+Spark can open will do.
+"""
 
 from __future__ import annotations
 
 import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_file(spark: SparkSession, uri: str, data: bytes) -> str:
+    """Write one small file from the driver; return its full address."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(data)
+    out.close()
+    return fs.makeQualified(path).toString()
+
+
+def write_binary_rows(df: DataFrame, content: Column, last_byte: int, out_dir: str,
+                      folders: str | None = None) -> None:
+    """Write each row's binary ``content`` as a file of its own below ``out_dir``.
+
+    The tasks write in parallel under Spark's commit protocol, so a lost
+    executor leaves no half-written file. Spark has no binary writer; its text
+    writer puts a string's bytes out as they are and ends each with a line
+    separator. So the format's fixed ``last_byte`` is left off ``content`` and
+    serves as that separator. With ``folders``, each value of that column gets
+    a folder ``<folders>=<value>``.
+    """
+    columns = [content.cast("string").alias("value"), *([F.col(folders)] if folders else [])]
+    writer = (df.select(*columns).write.mode("errorifexists").option("maxRecordsPerFile", 1)
+              .option("encoding", "ISO-8859-1").option("lineSep", chr(last_byte)))
+    (writer.partitionBy(folders) if folders else writer).text(out_dir)
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:

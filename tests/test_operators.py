@@ -113,7 +113,8 @@ def test_connected_components_match_union_find(spark):
 
     rnd = random.Random(11)
     edges = [(f"n{rnd.randrange(60):02d}", f"n{rnd.randrange(60):02d}") for _ in range(45)]
-    edges += [(f"c{i:02d}", f"c{i + 1:02d}") for i in range(20)]        # a long chain
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(200)]        # a long chain
+    edges += [(f"d{i:03d}", f"d{(i + 1) % 200:03d}") for i in range(1, 200)]  # least at the far end
     edges += [("hub", f"h{i:03d}") for i in range(200)]                  # one dominating node
     edges += [("solo", None)]
     parent = {}
