@@ -47,13 +47,13 @@ def word_count(text: Column) -> Column:
 
 
 def bounded_sample(df: DataFrame, key: str, by: str, per_class: int) -> DataFrame:
-    """Up to ``per_class`` rows of each value of ``by``, chosen by a hash of ``key``.
+    """About ``per_class`` rows of each value of ``by`` (all, if there are fewer).
 
-    The choice depends on the rows alone, so reruns agree. Every task keeps no
-    more than ``per_class`` rows of a class before anything moves.
+    A row is in if the hash of its ``key`` lies below its class's share, so the
+    choice depends on the rows alone and no class comes together in one task.
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy(by).orderBy(F.xxhash64(F.col(key), F.lit(17)), F.col(key))
-    return (df.withColumn("_place", F.row_number().over(order))
-            .where(F.col("_place") <= per_class).drop("_place"))
+    share = (df.groupBy(F.col(by).alias("_class"))
+             .agg((F.lit(float(per_class)) / F.count(F.lit(1))).alias("_share")))
+    draw = F.pmod(F.xxhash64(F.col(key), F.lit(17)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return (df.join(share, F.col(by) == F.col("_class"))
+            .where(draw < F.col("_share")).select(*df.columns))

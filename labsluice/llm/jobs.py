@@ -6,6 +6,7 @@ Each applies one operator to its whole table and reports what it did per row.
 from __future__ import annotations
 
 import os
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,31 +30,24 @@ from labsluice.session import job_dir
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every twentieth embedding."""
-    scratch = ScratchArea(spark, "nearest-embeddings")
-    try:
+    with closing(ScratchArea(spark, "nearest-embeddings")) as scratch:
         found = neighbours.nearest(read_table(spark, tables_dir, "embeddings"),
                                    F.col("vec_id") % 20 == 0, scratch)
         return keep(found, "nearest-embeddings")
-    finally:
-        scratch.close()
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id of its near-duplicates."""
-    scratch = ScratchArea(spark, "near-duplicates")
-    try:
+    with closing(ScratchArea(spark, "near-duplicates")) as scratch:
         groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), scratch)
         return keep(groups.select(
             "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"),
             "near-duplicates")
-    finally:
-        scratch.close()
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document: base counts, a digest of the base spans, and all spans."""
-    scratch = ScratchArea(spark, "personal-data")
-    try:
+    with closing(ScratchArea(spark, "personal-data")) as scratch:
         found = personal_data.find_spans(read_table(spark, tables_dir, "documents"), scratch)
 
         def count(i: int) -> Column:
@@ -63,19 +57,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
             "doc_id", *[count(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
             F.sha2(personal_data.describe(F.col("base")), 256).alias("base_sha256"),
             personal_data.describe(F.col("spans")).alias("spans")), "personal-data")
-    finally:
-        scratch.close()
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes from each document, next to its source's size and target."""
-    scratch = ScratchArea(spark, "source-mix")
-    try:
+    with closing(ScratchArea(spark, "source-mix")) as scratch:
         planned, _ = mixing.plan_mix(read_table(spark, tables_dir, "documents"), scratch)
         return keep(planned.select("doc_id", "size", "source_size", "target",
                                    (F.col("size") * F.col("copies")).alias("taken")), "source-mix")
-    finally:
-        scratch.close()
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,16 +93,13 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines each document has, loses as repeated elsewhere, and a digest of the text left."""
-    scratch = ScratchArea(spark, "repeated-lines")
-    try:
+    with closing(ScratchArea(spark, "repeated-lines")) as scratch:
         docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
         bitmaps = scratch.materialize(line_dedup.keep_bitmaps(docs, scratch), "bitmaps")
         kept = line_dedup.keep_lines(docs, bitmaps, counts=True)
         return keep(kept.select(
             "doc_id", F.col("_n_lines").alias("n_lines"), F.col("_n_dropped").alias("n_dropped"),
             F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")), "repeated-lines")
-    finally:
-        scratch.close()
 
 
 def _fold(doc_id: str, parts: int) -> Column:
@@ -133,7 +119,8 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document; a quarter of the known ones is held out for testing."""
     docs = read_table(spark, tables_dir, "documents")
-    profiles = language.learn_profiles(docs.where(_fold("doc_id", 4) != 2))
+    with closing(ScratchArea(spark, "document-languages")) as scratch:
+        profiles = language.learn_profiles(docs.where(_fold("doc_id", 4) != 2), scratch)
     return language.identify(docs, profiles).select(
         "doc_id", F.coalesce(_fold("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
         "lang_pred", "score")
@@ -141,11 +128,9 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages as seekable bundles and list the records read back from them."""
-    scratch, out = ScratchArea(spark, "page-archives"), job_dir(spark, "page-archives")
-    try:
+    out = job_dir(spark, "page-archives")
+    with closing(ScratchArea(spark, "page-archives")) as scratch:
         warc.write_bundles(read_table(spark, tables_dir, "pages"), out, scratch)
-    finally:
-        scratch.close()
     return warc.read_bundles(spark, out)
 
 
@@ -156,9 +141,6 @@ def default_vocabulary() -> str:
 
 def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document goes when all are packed into training sequences."""
-    scratch = ScratchArea(spark, "packed-sequences")
-    try:
+    with closing(ScratchArea(spark, "packed-sequences")) as scratch:
         return keep(packing.pack_documents(read_table(spark, tables_dir, "documents"),
                                            vocabulary or default_vocabulary(), scratch), "packed-sequences")
-    finally:
-        scratch.close()

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labsluice.llm.common import bounded_sample, map_batches
+from labsluice.operators.lineage import ScratchArea
 
 SAMPLE_PER_LANGUAGE = 500
 PROFILE = 400                # n-grams in a profile
@@ -104,19 +105,29 @@ def _language_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ["lang", "gram", "n"])
 
 
-def learn_profiles(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
-    """Profiles from ``text`` and ``lang`` of ``docs``, up to ``per_language`` documents each."""
+def learn_profiles(docs: DataFrame, scratch: ScratchArea,
+                   per_language: int = SAMPLE_PER_LANGUAGE) -> Profiles:
+    """Profiles from ``text`` and ``lang`` of ``docs``, about ``per_language`` documents each."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = bounded_sample(known.select("doc_id", F.col("lang").alias("_lang")), "doc_id", "_lang",
                             per_language).select("doc_id").distinct()
     sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
     counts = (map_batches(sample, _language_counts, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PROFILE)
+    counts = scratch.materialize(counts, "grams")
+    # Only n-grams frequent enough to be in a profile leave their tasks: per
+    # language, levels of frequency are counted until they fill the profile.
+    level = F.floor(F.log2("n") * 4)
+    above = Window.partitionBy("lang").orderBy(F.desc("level"))
+    least = (counts.groupBy("lang", level.alias("level")).agg(F.count("gram").alias("size"))
+             .withColumn("before", F.sum("size").over(above) - F.col("size"))
+             .where(F.col("before") < PROFILE).groupBy("lang").agg(F.min("level").alias("least")))
+    frequent = counts.join(least, "lang").where(level >= F.col("least")).select("lang", "n", "gram")
     out: dict[str, list[int]] = {}
-    for r in sorted(ranked.collect(), key=lambda r: (r["lang"], r["rank"])):
-        out.setdefault(r["lang"], []).append(r["gram"] % (1 << 64))
+    for r in sorted(frequent.collect(), key=lambda r: (r["lang"], -r["n"], r["gram"])):
+        ranked = out.setdefault(r["lang"], [])
+        if len(ranked) < PROFILE:
+            ranked.append(r["gram"] % (1 << 64))
     return Profiles(out)
 
 

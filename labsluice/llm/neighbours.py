@@ -42,7 +42,7 @@ TABLES = 4
 WIDTH = 2.0                  # of a slot, in standard deviations of a projection
 BUCKET_ROWS = 512            # the number of projections aims at buckets of this size
 MOST_VISITS = 512            # buckets of one table that a query can visit
-SLICE = 1 << 14              # rows of a bucket that are searched together
+SLICE = 1 << 10              # rows of a bucket that are searched together
 SAMPLE = 200                 # queries whose true neighbours set the number of visits
 RECALL = 0.97
 _AT_ONCE = 1 << 21           # inner products held in memory at a time
@@ -228,7 +228,7 @@ def _search(rows: DataFrame, queries: DataFrame, hashes: Hashes, visits: int, di
             kind: str, top: int, n: int, scratch: ScratchArea) -> DataFrame:
     """``query_id, vec_id, score`` of up to ``top`` rows found for each query."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = max(parts, -(-n * hashes.tables // (4 * SLICE)))
+    cells = max(parts, -(-n * hashes.tables // (64 * SLICE)))
 
     def cell(bucket: Column, part: Column) -> Column:
         return F.pmod(F.xxhash64(bucket, part), F.lit(cells)).cast("int")

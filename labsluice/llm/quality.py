@@ -158,14 +158,14 @@ class Constant:
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network | Constant:
     """Fit a network to ``labels`` (``doc_id, quality``) of documents in ``docs``.
 
-    Reads up to ``per_class`` documents of each label; their ids, and nothing
+    Reads about ``per_class`` documents of each label; their ids, and nothing
     larger, are sent to all tasks.
     """
     chosen = bounded_sample(labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)),
                             "doc_id", "quality", per_class)
     rows = map_batches(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                        .select("doc_id", "quality", "text"), _spread, "doc_id long, quality int, part binary")
-    found = sorted(rows.collect())                    # at most 2 x per_class x SAMPLE_CHUNKS chunks
+    found = sorted(rows.collect())                   # about 2 x per_class x SAMPLE_CHUNKS chunks at most
     y = np.array([r["quality"] for r in found], "f4")
     if not 0 < y.sum() < len(y):
         return Constant(float(y.mean()) if len(y) else 0.5)
