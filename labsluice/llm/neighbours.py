@@ -40,7 +40,7 @@ from labsluice.operators.lineage import ScratchArea
 
 TABLES = 4
 WIDTH = 2.0                  # of a slot, in standard deviations of a projection
-BUCKET_ROWS = 512            # the number of projections aims at buckets of this size
+BUCKET_ROWS = 4096           # the number of projections aims at buckets of this size
 MOST_VISITS = 512            # buckets of one table that a query can visit
 SLICE = 1 << 10              # rows of a bucket that are searched together
 SAMPLE = 200                 # queries whose true neighbours set the number of visits
