@@ -361,15 +361,13 @@ def forms_run(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID
     return runs.forms_run(_area(spark, tables_dir), store, run_id, run_ts)
 
 
-def drain_backlog_in_runs(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
-    """Run number of each pending form when runs take at most ``n`` documents each."""
-    out = job_dir(spark, "drain_backlog_in_runs")
-    scratch = ScratchArea(spark, "drain-backlog")
-    try:
-        runs.backlog_plan(_area(spark, tables_dir), n, scratch).write.parquet(out)
-    finally:
-        scratch.close()
-    return spark.read.parquet(out)
+def drain_backlog_in_runs(spark: SparkSession, tables_dir: str, n: int = 2,
+                          run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Load the pending forms in runs of at most ``n`` documents; list which run took which."""
+    area = _area(spark, tables_dir)
+    store = runs.RunStore(spark, job_dir(spark, "drain_backlog_in_runs"))
+    runs.drain_backlog(area, store, n, 1, run_ts)
+    return runs.drained_documents(area, store, 1)
 
 
 def reject_reasons_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

@@ -22,9 +22,13 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 1 << 18
 
 
-def _bucket(order: str, width: int) -> Column:
+def bucket(order: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
+    """Number of the bucket of ``width`` consecutive values that ``order`` lies in.
+
+    Never null, so no filter on it can make two scans of a table differ.
+    """
     o = F.col(order)
-    return ((o - F.pmod(o, F.lit(width))) / F.lit(width)).cast("long")
+    return F.coalesce(((o - F.pmod(o, F.lit(width))) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
 
 
 def dense_index(df: DataFrame, keys: Sequence[str], order: str, out: str,
@@ -44,13 +48,14 @@ def dense_index(df: DataFrame, keys: Sequence[str], order: str, out: str,
     comes from the same pass, so selecting rows and numbering them again
     needs no second shuffle.
 
-    The data is shuffled once, on (keys, bucket): rows are numbered inside
+    A frame that is already partitioned by ``keys`` and ``bucket`` may bring the
+    latter along as ``_bkt``. Otherwise the data is shuffled once, on both: rows are numbered inside
     their bucket, per-bucket counts are read off that numbering without a
     further shuffle, and only the small table of bucket offsets moves again.
     """
     keys = list(keys)
     part = [*keys, "_bkt"]
-    b = df.withColumn("_bkt", _bucket(order, width))
+    b = df if "_bkt" in df.columns else df.withColumn("_bkt", bucket(order, width))
     within = Window.partitionBy(*part).orderBy(order)
     local = b.withColumn("_r", F.row_number().over(within))
     aggs = [F.max("_r").alias("_n")]
@@ -100,16 +105,6 @@ def chunk_rows(df: DataFrame, index: str, size: int = 6,
             .withColumn(slot, F.pmod(i, F.lit(size)).cast("int")))
 
 
-def last_position(df: DataFrame, keys: Sequence[str], order: str, out: str,
-                  where: Column | None = None) -> DataFrame:
-    """Per key, the greatest ``order`` value (optionally among rows matching ``where``).
-
-    A plain aggregate: partial aggregation keeps it cheap for hot keys.
-    """
-    value = F.col(order) if where is None else F.when(where, F.col(order))
-    return df.groupBy(*keys).agg(F.max(value).alias(out))
-
-
 def global_index(df: DataFrame, order: Sequence[str], out: str, scratch) -> DataFrame:
     """Add ``out``: the 0-based position of each row in the total order ``order``.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labsluice.functions.text import strip_trailing_cr
-from labsluice.operators.positions import dense_index
+from labsluice.operators.positions import bucket, dense_index
 
 
 def clean_lines(report_lines: DataFrame) -> DataFrame:
@@ -28,15 +28,17 @@ def ranked_lines(files: DataFrame, report_lines: DataFrame, flag=None, skip: int
     """Lines of the given files with ``rank`` (0 = first line) and ``_file``.
 
     ``files`` needs ``file_id`` and ``path``; the join keeps only their lines.
-    Repeated deliveries are removed by an aggregate that combines copies
-    map-side, so even a line delivered very many times stays cheap.
+    Joined lines are dealt out by file and bucket of line numbers before
+    anything else, so a file that holds much of the table is worked on by many
+    tasks; removing repeated deliveries and ranking need no further shuffle.
 
     With ``flag`` (a column over ``text``), the flagged lines at rank
     ``skip`` or later are also numbered among themselves (``flag_out``, with
     their count per file in ``flag_total``) in the same pass.
     """
     f = files.select("file_id", F.col("path").alias("_file"))
-    lines = clean_lines(report_lines.join(f, "file_id"))
+    lines = clean_lines(report_lines.join(f, "file_id").withColumn("_bkt", bucket("line_no"))
+                        .repartition("file_id", "_bkt"))
     if flag is None:
         return dense_index(lines, ["file_id"], "line_no", "rank")
     return dense_index(lines.withColumn("_flag", flag), ["file_id"], "line_no", "rank",

@@ -33,3 +33,20 @@ def test_filters_reach_the_form_scan(spark, data_root):
     plan = _plan(jobs.enrollment_forms_load(spark, os.path.join(data_root, "sf0.001")))
     scans = [line for line in plan.splitlines() if "form_rows" in line and "PushedFilters" in line]
     assert scans and all("EqualTo(page_no,1)" in line for line in scans)
+
+
+def test_lines_are_dealt_out_by_bucket_between_join_and_window(spark, data_root):
+    import os
+
+    from labsluice.sources.lines import ranked_lines
+
+    sf = os.path.join(data_root, "sf0.001")
+    files, lines = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("report_files", "report_lines"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = ranked_lines(files, lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    window, dealt, join = (plan.index(x) for x in ("Window [", "REPARTITION_BY_COL", "report_lines"))
+    assert window < dealt < join
