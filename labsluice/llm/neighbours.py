@@ -46,6 +46,7 @@ SLICE = 1 << 10              # rows of a bucket that are searched together
 SAMPLE = 200                 # queries whose true neighbours set the number of visits
 RECALL = 0.97
 _AT_ONCE = 1 << 21           # inner products held in memory at a time
+_FLOOR_NUMBERS = 1 << 20     # size of the sample of rows that gives each query a least score
 
 
 def visits_by_rank(projections: int, most: int) -> list[tuple[int, ...]]:
@@ -137,8 +138,20 @@ def _key_rows(hashes: Hashes, dimension: int):
     return run
 
 
-def _key_queries(hashes: Hashes, dimension: int, visits: int):
-    """Each query with all buckets it visits."""
+def _floors(queries: np.ndarray, sample: np.ndarray, top: int) -> np.ndarray:
+    """A score that more than ``top`` rows of a sample reach, for each query.
+
+    Rows below it can't be among the ``top`` nearest, so no task passes them on.
+    """
+    place = 2 * (top + 1)
+    if len(sample) < place:
+        return np.full(len(queries), -np.inf)
+    return np.concatenate([np.partition(queries[i:i + 64] @ sample.T, -place, axis=1)[:, -place]
+                           for i in range(0, len(queries), 64)])
+
+
+def _key_queries(hashes: Hashes, dimension: int, visits: int, sample: np.ndarray, top: int):
+    """Each query with its least score and all buckets it visits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = _matrix(batch.column(1), dimension)
@@ -146,9 +159,9 @@ def _key_queries(hashes: Hashes, dimension: int, visits: int):
                 found = np.hstack([hashes.visits(v, t)[:, :visits] for t in range(hashes.tables)])
                 ends = np.arange(len(v) + 1, dtype="i4") * found.shape[1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1),
+                    [batch.column(0), batch.column(1), pa.array(_floors(v, sample, top)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))],
-                    ["id", "vector", "buckets"])
+                    ["id", "vector", "floor", "buckets"])
     return run
 
 
@@ -163,11 +176,12 @@ def _search_bucket(rows, queries, top: int):
 
 def _search_cells(dimension: int, top: int):
     """Stream cells: first a cell's rows, then the queries that visit it."""
-    def best(owner, query, ids, rows, found) -> pa.RecordBatch:
+    def best(owner, query, floor, ids, rows, found) -> pa.RecordBatch:
         q, r = (np.concatenate(x) for x in zip(*found))
         score = np.concatenate([(query[q[i:i + 4096]] * rows[r[i:i + 4096]]).sum(axis=1)
                                 for i in range(0, len(q), 4096)])
-        q, r, score = (x[owner[q] != ids[r]] for x in (q, r, score))
+        able = (owner[q] != ids[r]) & (score >= floor[q] - 1e-9 * np.abs(floor[q]))
+        q, r, score = q[able], r[able], score[able]
         order = np.lexsort((ids[r], -score, q))
         q, r, score = q[order], r[order], score[order]
         again = np.zeros(len(q), bool)                           # the same row from another table
@@ -203,6 +217,7 @@ def _search_cells(dimension: int, top: int):
                     order = np.argsort(bucket, kind="stable")
                     index = all_ids[order], rows[order], *np.unique(bucket[order], return_index=True)
                 all_ids, rows, names, starts = index
+                floor = part.column(5).to_numpy(zero_copy_only=False)
                 ends = np.append(starts[1:], len(rows))
                 for i in range(0, len(v), 128):
                     some, found = v[i:i + 128], []
@@ -220,12 +235,12 @@ def _search_cells(dimension: int, top: int):
                             q, r = _search_bucket(rows[at:min(at + step, ends[b])], some[who], top + 1)
                             found.append((who[q], r + at))
                     if found:
-                        yield best(ids[i:i + 128], some, all_ids, rows, found)
+                        yield best(ids[i:i + 128], some, floor[i:i + 128], all_ids, rows, found)
     return run
 
 
 def _search(rows: DataFrame, queries: DataFrame, hashes: Hashes, visits: int, dimension: int,
-            kind: str, top: int, n: int, scratch: ScratchArea) -> DataFrame:
+            kind: str, top: int, n: int, sample: np.ndarray, scratch: ScratchArea) -> DataFrame:
     """``query_id, vec_id, score`` of up to ``top`` rows found for each query."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cells = max(parts, -(-n * hashes.tables // (64 * SLICE)))
@@ -240,20 +255,21 @@ def _search(rows: DataFrame, queries: DataFrame, hashes: Hashes, visits: int, di
     part = F.pmod(F.xxhash64("id", F.lit(5)), F.coalesce("slices", F.lit(1))).cast("int")
     held = keyed.join(crowded, "bucket", "left").select(
         cell(F.col("bucket"), part).alias("cell"), F.lit(False).alias("asks"), "id", "vector",
-        F.array("bucket").alias("buckets"))
-    asked = scratch.materialize(map_batches(queries, _key_queries(hashes, dimension, visits),
-                                            f"id long, vector {kind}, buckets array<long>"), "asked")
-    cut = (asked.select("id", "vector", F.explode("buckets").alias("bucket")).join(crowded, "bucket")
-           .select("id", "vector", "bucket", F.explode(F.sequence(F.lit(1), F.col("slices") - 1)).alias("part"))
+        F.array("bucket").alias("buckets"), F.lit(None).cast("double").alias("floor"))
+    asked = scratch.materialize(map_batches(queries, _key_queries(hashes, dimension, visits, sample, top),
+                                            f"id long, vector {kind}, floor double, buckets array<long>"),
+                                "asked")
+    cut = (asked.select("id", "vector", "floor", F.explode("buckets").alias("bucket")).join(crowded, "bucket")
+           .select("id", "vector", "floor", "bucket", F.explode(F.sequence(F.lit(1), F.col("slices") - 1)).alias("part"))
            .select(cell(F.col("bucket"), F.col("part")).alias("cell"), "id", "vector",
-                   F.array("bucket").alias("buckets")))
+                   F.array("bucket").alias("buckets"), "floor"))
     # A query is sent once to a cell, however many of its buckets lie there.
     targets = F.transform("buckets", lambda b: F.struct(cell(b, F.lit(0)).alias("cell"), b.alias("bucket")))
     sent = (asked.withColumn("_to", targets)
             .withColumn("cell", F.explode(F.array_distinct(F.transform("_to", lambda x: x["cell"]))))
             .select("cell", "id", "vector", F.transform(
-                F.filter("_to", lambda x: x["cell"] == F.col("cell")), lambda x: x["bucket"]).alias("buckets")))
-    questions = sent.union(cut).select("cell", F.lit(True).alias("asks"), "id", "vector", "buckets")
+                F.filter("_to", lambda x: x["cell"] == F.col("cell")), lambda x: x["bucket"]).alias("buckets"), "floor"))
+    questions = sent.union(cut).select("cell", F.lit(True).alias("asks"), "id", "vector", "buckets", "floor")
     dealt = held.union(questions).repartition(cells, "cell").sortWithinPartitions("cell", "asks", "id")
     return map_batches(dealt, _search_cells(dimension, top), "query_id long, vec_id long, score double")
 
@@ -309,9 +325,11 @@ def nearest(vectors: DataFrame, is_query: Column, scratch: ScratchArea, top: int
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     n, longest = rows.agg(F.count("id"), F.max(F.sqrt(square))).first()
     everything = Hashes(dimension, 0, longest, tables=1)
+    some_rows = rows.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(_FLOOR_NUMBERS // dimension)
+    known = np.array([r["vector"] for r in some_rows.select("vector").collect()], "f8")
 
     def exact(some: DataFrame) -> DataFrame:
-        return _search(rows, some, everything, 1, dimension, kind, top, n, scratch)
+        return _search(rows, some, everything, 1, dimension, kind, top, n, known, scratch)
 
     sample = queries.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(SAMPLE)
     truth = scratch.materialize(_merge(exact(sample), top), "truth")
@@ -320,7 +338,7 @@ def nearest(vectors: DataFrame, is_query: Column, scratch: ScratchArea, top: int
         queries.join(truth.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")).distinct()
     visits = _visits_needed(truth, both, hashes, dimension, recall)
     found = scratch.materialize(
-        _merge(_search(rows, queries, hashes, visits, dimension, kind, top, n, scratch), top), "found")
+        _merge(_search(rows, queries, hashes, visits, dimension, kind, top, n, known, scratch), top), "found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(top, n - 1))
     short = scratch.materialize(
         queries.join(enough.select(F.col("query_id").alias("id")), "id", "left_anti"), "short")
