@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsluice.operators.lineage import ScratchArea
 from labsluice.plans import forms, listing, plate, plate_reports, quality, records, runs, samples
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
