@@ -2,8 +2,8 @@
 
 ``tables_dir`` is the ingestion area holding the listing tables (see
 ``sources.tables``). Jobs are lazy unless they deliver to a sink; sink jobs
-write below the shared folder (``session.shared_dir``) and return what they
-wrote, read back.
+write to ``store_dir`` (by default a fresh folder below the shared one, see
+``session.shared_dir``) and return what they wrote, read back.
 
 Every job takes ``run_ts`` where the result depends on the run time; the
 default ``DEFAULT_RUN_TS`` keeps repeated runs comparable.
@@ -16,7 +16,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labsluice.plans import forms, listing, plate, plate_reports, quality, records, runs, samples
+from labsluice.plans import (
+    comparisons,
+    forms,
+    listing,
+    plate,
+    plate_reports,
+    quality,
+    records,
+    runs,
+    samples,
+)
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
@@ -54,9 +64,15 @@ def _history(spark, tables_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 # --- the three pipelines --------------------------------------------------
 
-def plate_report_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Typed plate results, one row per well with its run's metadata."""
-    return _plate(spark, tables_dir, run_ts).load()
+def _load(spark, tables_dir, pipeline, run_id, run_ts, store_dir) -> DataFrame:
+    store = runs.RunStore(spark, store_dir or job_dir(spark, f"{pipeline}_load"))
+    return runs.load_results(_area(spark, tables_dir), store, pipeline, run_id, run_ts)
+
+
+def plate_report_load(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                      run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Replace the plate results table: one row per well with its run's metadata."""
+    return _load(spark, tables_dir, "plate", run_id, run_ts, store_dir)
 
 
 def plate_report_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -64,9 +80,10 @@ def plate_report_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RU
     return _plate(spark, tables_dir, run_ts).rejects()
 
 
-def record_blocks_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """One typed row per six-record sample block."""
-    return _records(spark, tables_dir, run_ts).load()
+def record_blocks_load(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                       run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Replace the record results table: one typed row per six-record sample block."""
+    return _load(spark, tables_dir, "record", run_id, run_ts, store_dir)
 
 
 def record_blocks_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -74,9 +91,10 @@ def record_blocks_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_R
     return _records(spark, tables_dir, run_ts).rejects()
 
 
-def enrollment_forms_load(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Typed enrollment rows from the forms' enrollment tables."""
-    return _forms(spark, tables_dir, run_ts).load()
+def enrollment_forms_load(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                          run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Replace the enrollment table by the typed rows of the forms' enrollment tables."""
+    return _load(spark, tables_dir, "enrollment", run_id, run_ts, store_dir)
 
 
 def enrollment_forms_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -123,6 +141,11 @@ def malformed_wells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _records(spark, tables_dir).malformed_wells()
 
 
+def record_block_tag_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of record blocks by tag sequence, per instrument and month."""
+    return comparisons.tag_profiles(_records(spark, tables_dir))
+
+
 def blank_form_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per form: filled, blank and age-less numbered lines."""
     return _forms(spark, tables_dir).blank_lines()
@@ -185,9 +208,11 @@ def archive_names(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -
 
 
 def archive_ledger_update(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
-                          run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Ledger rows a successful run appends for the files it consumed."""
-    return listing.archive_ledger_update(_area(spark, tables_dir), run_id, run_ts)
+                          run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Append the files a successful run consumed to the ledger; return that run's entries."""
+    store = runs.RunStore(spark, store_dir or job_dir(spark, "archive_ledger_update"))
+    store.append_ledger(listing.archive_ledger_update(_area(spark, tables_dir), run_id, run_ts))
+    return store.ledger().where(F.col("run_id") == run_id)
 
 
 def late_file_arrivals(spark: SparkSession, tables_dir: str,
@@ -198,56 +223,61 @@ def late_file_arrivals(spark: SparkSession, tables_dir: str,
                                             max_delay_hours)
 
 
+def corrected_plate_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wells that a re-sent plate report changed, added or removed."""
+    return comparisons.corrected_results(_area(spark, tables_dir), DEFAULT_RUN_TS)
+
+
 # --- plate reports -----------------------------------------------------------
 
 def results_per_instrument_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wells, plates and samples per instrument and run date."""
-    return plate_reports.results_per_instrument_day(plate_report_load(spark, tables_dir))
+    return plate_reports.results_per_instrument_day(_plate(spark, tables_dir).load())
 
 
 def positivity_by_assay_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive, negative and indeterminate shares per assay and month."""
-    return plate_reports.positivity_by_assay_month(plate_report_load(spark, tables_dir))
+    return plate_reports.positivity_by_assay_month(_plate(spark, tables_dir).load())
 
 
 def qc_control_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly control OD statistics per instrument."""
-    return plate_reports.qc_control_summary(plate_report_load(spark, tables_dir))
+    return plate_reports.qc_control_summary(_plate(spark, tables_dir).load())
 
 
 def plate_well_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each plate as an 8 by 12 grid of results."""
-    return plate_reports.plate_well_map(plate_report_load(spark, tables_dir))
+    return plate_reports.plate_well_map(_plate(spark, tables_dir).load())
 
 
 def operator_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wells and plates per operator and month."""
-    return plate_reports.operator_workload(plate_report_load(spark, tables_dir))
+    return plate_reports.operator_workload(_plate(spark, tables_dir).load())
 
 
 def approx_distinct_samples_by_instrument(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct samples per instrument and month."""
-    return plate_reports.approx_distinct_samples(plate_report_load(spark, tables_dir))
+    return plate_reports.approx_distinct_samples(_plate(spark, tables_dir).load())
 
 
 def od_quantiles_by_assay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate OD quartiles per assay."""
-    return plate_reports.od_quantiles_by_assay(plate_report_load(spark, tables_dir))
+    return plate_reports.od_quantiles_by_assay(_plate(spark, tables_dir).load())
 
 
 def discordant_sample_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples with both a positive and a negative result for one assay."""
-    return plate_reports.discordant_samples(plate_report_load(spark, tables_dir))
+    return plate_reports.discordant_samples(_plate(spark, tables_dir).load())
 
 
 def qc_drift_detection(spark: SparkSession, tables_dir: str, z_limit: float = 3.0) -> DataFrame:
     """Plate runs whose control OD drifts from the instrument's usual level."""
-    return plate_reports.qc_drift(plate_report_load(spark, tables_dir), z_limit)
+    return plate_reports.qc_drift(_plate(spark, tables_dir).load(), z_limit)
 
 
 def cutoff_result_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learned cutoff call, scored on held-out wells."""
-    return quality.cutoff_classifier(plate_report_load(spark, tables_dir))
+    return quality.cutoff_classifier(_plate(spark, tables_dir).load())
 
 
 # --- samples across formats ----------------------------------------------------
@@ -286,7 +316,19 @@ def enrollment_without_results(spark: SparkSession, tables_dir: str) -> DataFram
 
 def collect_to_result_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from collection to first result per enrolled sample."""
-    return samples.collect_to_result_days(enrolled_sample_results(spark, tables_dir))
+    return samples.collect_to_result_days(_forms(spark, tables_dir), _history(spark, tables_dir))
+
+
+def mistyped_sample_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enrolled samples without results and the orphaned results one typing error away."""
+    return comparisons.mistyped_samples(enrollment_without_results(spark, tables_dir),
+                                        results_without_enrollment(spark, tables_dir))
+
+
+def instrument_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often both instrument types agree on the samples they share, per assay."""
+    return comparisons.instrument_agreement(_plate(spark, tables_dir).load(),
+                                            _records(spark, tables_dir).load())
 
 
 def enrollment_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,20 +339,20 @@ def enrollment_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of sample ids and layout codes."""
     out = job_dir(spark, "sample_link_groups")
-    return quality.sample_link_groups(record_blocks_load(spark, tables_dir), out)
+    return quality.sample_link_groups(_records(spark, tables_dir).load(), out)
 
 
 # --- sinks and scheduled runs -------------------------------------------------
 
 def placeholder_on_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plate results as text, or one row of single spaces when there are none."""
-    return tables.placeholder_if_empty(plate_report_load(spark, tables_dir))
+    return tables.placeholder_if_empty(_plate(spark, tables_dir).load())
 
 
 def typed_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the plate results table under its declared types; return the table."""
     store = runs.RunStore(spark, job_dir(spark, "typed_table_replace"))
-    return tables.replace_typed_table(plate_report_load(spark, tables_dir), "plate_results",
+    return tables.replace_typed_table(_plate(spark, tables_dir).load(), "plate_results",
                                       runs.PLATE_TABLE, store.path("tables"))
 
 
@@ -341,9 +383,11 @@ def enrollment_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       sentinel=forms.SENTINEL)
 
 
-def run_audit(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Outcome and row counts per listed file and pipeline for one run."""
-    return runs.run_audit(_area(spark, tables_dir), run_ts)
+def run_audit(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+              run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Load all three results tables, then audit each listed file's outcome and row counts."""
+    store = runs.RunStore(spark, store_dir or job_dir(spark, "run_audit"))
+    return runs.audited_load(_area(spark, tables_dir), store, run_id, run_ts)
 
 
 def text_reports_run(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,

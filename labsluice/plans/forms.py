@@ -170,17 +170,6 @@ class EnrollmentForms:
         cols = list(REJECT_COLUMNS) + (["doc_id"] if with_doc_id else [])
         return docs.unionByName(rows).select(*cols)
 
-    def file_counts(self) -> DataFrame:
-        """Per document: rows loaded and rejects (one for a rejected document), in one pass."""
-        bad = F.col("_bad_int") | F.col("_bad_date") | F.col("_long_comments") | F.col("_too_long")
-        per_doc = self.kept_rows().groupBy("doc_id").agg(
-            F.count(F.when(~bad, 1)).alias("_ok"), F.count(F.when(bad, 1)).alias("_bad"))
-        return (self.doc_shapes().join(per_doc, "doc_id", "left")
-                .select("_file", F.coalesce("_ok", F.lit(0)).cast("long").alias("n_rows"),
-                        (F.coalesce("_bad", F.lit(0))
-                         + F.when(~F.col("_accepted"), 1).otherwise(0))
-                        .cast("long").alias("n_rejected")))
-
     def blank_lines(self) -> DataFrame:
         """Per accepted document: data lines, blank lines, lines without age, kept lines."""
         r = self.data_rows()

@@ -96,31 +96,26 @@ def archive_names(area: Area, run_ts: dt.datetime) -> DataFrame:
                         log_stamp(run_ts).alias("log_stamp"))
 
 
-def _content_fingerprint(lines: DataFrame) -> DataFrame:
-    """Per file: an order-independent fingerprint of its distinct (line_no, text) lines.
+def resent_files(area: Area) -> DataFrame:
+    """Paths delivered more than once, with how many distinct contents they had.
 
-    Two independent 64-bit hashes are summed per file as wide decimals, so two
-    contents compare equal only if count and both sums agree.
+    Only the lines of such paths are read. Each distinct line is reduced to the
+    deliveries that hold it; two deliveries have the same content exactly if
+    they share all those sets.
     """
-    d = lines.select("file_id", "line_no", "text").distinct()
-    h1 = F.xxhash64("line_no", "text").cast("decimal(38,0)")
-    h2 = F.hash("text", "line_no").cast("decimal(38,0)")
-    return d.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(h1).alias("_h1"),
-                                    F.sum(h2).alias("_h2"))
-
-
-def resent_files(area: Area) -> DataFrame:
-    """Paths delivered more than once, with how many distinct contents they had."""
-    fp = _content_fingerprint(area.report_lines)
-    f = area.report_files.select("file_id", "path", "modified_ts").join(fp, "file_id", "left")
-    version = F.struct(F.coalesce("_n", F.lit(0)), F.coalesce("_h1", F.lit(0)),
-                       F.coalesce("_h2", F.lit(0)))
-    g = f.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_deliveries"),
-        F.min("modified_ts").alias("first_ts"),
-        F.max("modified_ts").alias("last_ts"),
-        F.countDistinct(version).alias("n_versions"))
-    return g.where(F.col("n_deliveries") > 1)
+    files = area.report_files.select("file_id", "path", "modified_ts")
+    resent = files.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_deliveries"), F.min("modified_ts").alias("first_ts"),
+        F.max("modified_ts").alias("last_ts")).where(F.col("n_deliveries") > 1)
+    files = files.join(resent.select("path"), "path", "left_semi").select("file_id", "path")
+    holders = (area.report_lines.join(files, "file_id").groupBy("path", "line_no", "text")
+               .agg(F.array_sort(F.collect_set("file_id")).alias("_in")).select("path", "_in").distinct())
+    content = (holders.select("_in", F.explode("_in").alias("file_id"))
+               .groupBy("file_id").agg(F.array_sort(F.collect_set("_in")).alias("_content")))
+    versions = (files.join(content, "file_id", "left").groupBy("path")
+                .agg((F.countDistinct("_content")
+                      + F.max(F.col("_content").isNull().cast("int"))).alias("n_versions")))
+    return resent.join(versions, "path")
 
 
 def duplicate_line_deliveries(area: Area) -> DataFrame:

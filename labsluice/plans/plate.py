@@ -189,19 +189,6 @@ class PlateReport:
         cols = list(REJECT_COLUMNS) + (["file_id"] if with_file_id else [])
         return bad_rows.unionByName(no_header).select(*cols)
 
-    def file_counts(self) -> DataFrame:
-        """Per file: rows loaded and rows rejected, from one pass over the checked rows."""
-        bad = F.col("_bad_date") | F.col("_too_long")
-        per_row = self.bound_rows().groupBy("file_id").agg(
-            F.count(F.when(~bad, 1)).alias("_ok"), F.count(F.when(bad, 1)).alias("_bad"))
-        files = self.files.select("file_id", F.col("path").alias("_file"))
-        return (files.join(self.per_file.select("file_id", "_header"), "file_id", "left")
-                .join(per_row, "file_id", "left")
-                .select("_file", F.coalesce("_ok", F.lit(0)).cast("long").alias("n_rows"),
-                        (F.coalesce("_bad", F.lit(0))
-                         + F.when(F.col("_header").isNull(), 1).otherwise(0))
-                        .cast("long").alias("n_rejected")))
-
     def body_cells(self) -> DataFrame:
         """Body cells in long form, each bound to its header name, before typing."""
         lines = self.body_lines().select(

@@ -174,20 +174,6 @@ class RecordBlocks:
         cols = list(REJECT_COLUMNS) + (["file_id"] if with_file_id else [])
         return files.unionByName(blocks).select(*cols)
 
-    def file_counts(self) -> DataFrame:
-        """Per file: blocks loaded and rejects (one for a file rejected whole), in one pass."""
-        j = self._judged()
-        bad = F.col("_extra") | F.col("_too_long")
-        per_file = j.groupBy("file_id").agg(
-            F.count(F.when(F.col("aligned") & ~bad, 1)).alias("_ok"),
-            F.count(F.when(F.col("aligned") & bad, 1)).alias("_bad"),
-            F.max(F.when(~F.col("aligned"), 1).otherwise(0)).alias("_whole"))
-        files = self.files.select("file_id", F.col("path").alias("_file"))
-        return files.join(per_file, "file_id", "left").select(
-            "_file", F.coalesce("_ok", F.lit(0)).cast("long").alias("n_rows"),
-            (F.coalesce("_bad", F.lit(0)) + F.coalesce("_whole", F.lit(0)))
-            .cast("long").alias("n_rejected"))
-
     def tag_sequences(self) -> DataFrame:
         """Per file: records, blocks, distinct tag sequences of full blocks, aligned."""
         v = self.file_verdicts(self.blocks())

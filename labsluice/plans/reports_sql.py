@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for plate reports and sample views (see plate_sql)."""
 
 from labsluice.plans.forms_sql import FORM_CTES
-from labsluice.plans.plate_sql import PLATE_CTES
+from labsluice.plans.plate_sql import PLATE_CTES, na, plate_ctes
 from labsluice.plans.records_sql import RECORD_CTES
 
 ALL_CTES = f"""{PLATE_CTES},
@@ -128,3 +128,72 @@ SAMPLE_LINK_GROUPS_SQL = f"""WITH RECURSIVE {RECORD_CTES},
     UNION SELECT r.node, u.b FROM reach r JOIN und u ON r.other = u.a),
   comp AS (SELECT node, min(other) AS group_id FROM reach GROUP BY node)
 SELECT node, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM comp"""
+
+INSTRUMENT_AGREEMENT_SQL = f"""WITH {ALL_CTES},
+  pairs AS (
+    SELECT p.assay, trim(p.patient_id) AS sample, p.result AS a, r.cutoff_result AS b
+    FROM plate_load p JOIN record_load r ON trim(p.patient_id) = trim(r.sample_id)
+    WHERE trim(p.patient_id) NOT IN ('QC-NEG', 'QC-POS')
+      AND p.result IN ('POS', 'NEG', 'IND') AND r.cutoff_result IN ('POS', 'NEG', 'IND')),
+  sums AS (
+    SELECT assay, count(DISTINCT sample) AS n_samples, count(*) AS n_pairs,
+           count(*) FILTER (WHERE a = b) AS n_agree,
+           count(*) FILTER (WHERE a = 'POS') * count(*) FILTER (WHERE b = 'POS')
+           + count(*) FILTER (WHERE a = 'NEG') * count(*) FILTER (WHERE b = 'NEG')
+           + count(*) FILTER (WHERE a = 'IND') * count(*) FILTER (WHERE b = 'IND') AS e
+    FROM pairs GROUP BY assay)
+SELECT assay, n_samples, n_pairs, n_agree, n_agree / n_pairs AS agreement,
+       CASE WHEN n_pairs * n_pairs <> e
+            THEN (n_pairs * n_agree - e) / (n_pairs * n_pairs - e) END AS kappa
+FROM sums"""
+
+MISTYPED_SAMPLE_IDS_SQL = f"""WITH {ALL_CTES},
+  unreported AS (
+    SELECT trim(sample_ID) AS enrolled_sample, count(*) AS n_enrollments FROM form_load
+    WHERE sample_ID IS NOT NULL AND trim(sample_ID) NOT IN (SELECT sample FROM history) GROUP BY ALL),
+  orphaned AS (
+    SELECT sample AS result_sample, count(*) AS n_results FROM history
+    WHERE sample NOT IN ('QC-NEG', 'QC-POS')
+      AND sample NOT IN (SELECT trim(sample_ID) FROM form_load WHERE sample_ID IS NOT NULL)
+    GROUP BY sample)
+SELECT enrolled_sample, result_sample, n_enrollments, n_results FROM unreported, orphaned
+WHERE damerau_levenshtein(enrolled_sample, result_sample) = 1"""
+
+_at = [f"max(CASE WHEN _slot = {k} THEN {{}} END)" for k in range(6)]
+_block_date = ("CASE WHEN regexp_full_match(date, '[0-9]+') THEN date ELSE "
+               "CAST(CAST(round_even(TRY_CAST(date AS DECIMAL(38,6)), 0) AS DECIMAL(38,0)) AS VARCHAR) END")
+RECORD_BLOCK_TAG_PROFILES_SQL = f"""WITH {RECORD_CTES},
+  cells AS (
+    SELECT file_id, _block, _slot, coalesce(tag, '') AS tag,
+           {na("string_split(text, '|')[13]")} AS instrument,
+           CAST(date_trunc('month', try_strptime({_block_date}, '%Y%m%d%H%M%S')) AS DATE) AS month
+    FROM record_chunks),
+  blocks AS (
+    SELECT coalesce({", ".join(a.format("instrument") for a in _at)}) AS instrument,
+           coalesce({", ".join(a.format("month") for a in _at)}) AS month,
+           string_agg(tag, '|' ORDER BY _slot) AS sequence
+    FROM cells GROUP BY file_id, _block)
+SELECT instrument, month, sequence, count(*) AS n_blocks,
+       count(*) / sum(count(*)) OVER (PARTITION BY instrument, month) AS share
+FROM blocks GROUP BY instrument, month, sequence"""
+
+_DELIVERIES = """SELECT f.*, d.folder_rank AS _dir_rank FROM report_files f JOIN drop_folders d USING (folder)
+    WHERE suffix(f.file_name, '.txt') AND contains(f.path, 'Evolis')"""
+CORRECTED_PLATE_RESULTS_SQL = f"""WITH {plate_ctes(_DELIVERIES)},
+  steps AS (
+    SELECT file_id, path, lag(file_id) OVER (PARTITION BY path ORDER BY modified_ts, file_id) AS before
+    FROM plate_files),
+  wells AS (
+    SELECT file_id, well, arg_min({{'p': patient_id, 'r': result}}, _pos) AS v
+    FROM plate_load WHERE well IS NOT NULL GROUP BY file_id, well),
+  now AS (SELECT s.file_id, s.path, w.well, w.v FROM steps s JOIN wells w USING (file_id)
+          WHERE s.before IS NOT NULL),
+  earlier AS (SELECT s.file_id, s.path, w.well, w.v FROM steps s JOIN wells w ON w.file_id = s.before)
+SELECT coalesce(n.file_id, e.file_id) AS file_id, coalesce(n.path, e.path) AS _file,
+       coalesce(n.well, e.well) AS well,
+       CASE WHEN e.file_id IS NULL THEN 'added' WHEN n.file_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       e.v.p AS old_patient_id, n.v.p AS new_patient_id, e.v.r AS old_result, n.v.r AS new_result
+FROM now n FULL JOIN earlier e ON n.file_id = e.file_id AND n.well = e.well
+WHERE n.file_id IS NULL OR e.file_id IS NULL OR n.v.p IS DISTINCT FROM e.v.p
+   OR n.v.r IS DISTINCT FROM e.v.r"""

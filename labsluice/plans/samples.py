@@ -92,16 +92,16 @@ def enrollment_without_results(forms: EnrollmentForms, history: DataFrame) -> Da
         .select("_file", "_pos", "sample", "enroll_date")
 
 
-def collect_to_result_days(pairs: DataFrame) -> DataFrame:
+def collect_to_result_days(forms: EnrollmentForms, history: DataFrame) -> DataFrame:
     """Per enrolled sample: days from (earliest) collection to the first result after it."""
-    p = pairs.where(F.col("collect_date").isNotNull() & F.col("result_ts").isNotNull())
-    first_collect = p.groupBy("sample").agg(F.min("collect_date").alias("_c"))
-    after = (p.join(first_collect, "sample")
-             .where(F.col("result_ts") >= F.col("_c").cast("timestamp_ntz")))
-    g = after.groupBy("sample").agg(F.min("_c").alias("collect_date"),
-                                    F.min("result_ts").alias("first_result_ts"))
-    return g.withColumn("days", F.datediff(F.to_date("first_result_ts"), F.col("collect_date"))
-                        .cast("int"))
+    collected = (forms.load().where("sample_ID IS NOT NULL AND collect_date IS NOT NULL")
+                 .groupBy(F.trim("sample_ID").alias("sample"))
+                 .agg(F.min("collect_date").alias("collect_date")))
+    after = history.select("sample", "result_ts").join(collected, "sample").where(
+        F.col("result_ts") >= F.col("collect_date").cast("timestamp_ntz"))
+    first = after.groupBy("sample", "collect_date").agg(F.min("result_ts").alias("first_result_ts"))
+    return first.withColumn("days", F.datediff(F.to_date("first_result_ts"), F.col("collect_date"))
+                            .cast("int"))
 
 
 def enrollment_by_site_month(forms: EnrollmentForms) -> DataFrame:

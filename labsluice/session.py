@@ -40,6 +40,8 @@ def build_session(master: str | None = None, app_name: str = "labsluice",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
+    Where that isn't set, a folder in the warehouse, which is shared as well.
+
     Sinks, staging tables and checkpoints live below it so that every
     executor sees them and a lost executor does not lose them.
     """
@@ -47,8 +49,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shared-files"
     return path.rstrip("/")
 
 

@@ -1,22 +1,28 @@
 """Plan checks: the loads stay JVM-side and never gather data into one partition."""
 
+import datetime as dt
 import os
 
 import pytest
 
 from labsluice import jobs
+from labsluice.plans.forms import EnrollmentForms
+from labsluice.plans.plate import PlateReport
+from labsluice.plans.records import RecordBlocks
+from labsluice.sources.tables import Area
 
-LOADS = ("plate_report_load", "plate_report_rejects", "record_blocks_load",
-         "record_blocks_rejects", "enrollment_forms_load", "sample_result_history")
+RUN = dt.datetime(2020, 7, 1, 9, 0, 0)
+PIPELINES = (PlateReport, RecordBlocks, EnrollmentForms)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", LOADS)
-def test_no_python_and_no_single_partition(spark, data_root, name):
-    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+@pytest.mark.parametrize("result", ("load", "rejects"))
+@pytest.mark.parametrize("pipeline", PIPELINES)
+def test_no_python_and_no_single_partition(spark, data_root, pipeline, result):
+    plan = _plan(getattr(pipeline(Area(spark, os.path.join(data_root, "sf0.001")), RUN), result)())
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                    "SinglePartition"):
         assert marker not in plan, marker
@@ -30,14 +36,12 @@ def test_scans_read_only_needed_columns(spark, data_root):
 
 
 def test_filters_reach_the_form_scan(spark, data_root):
-    plan = _plan(jobs.enrollment_forms_load(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(EnrollmentForms(Area(spark, os.path.join(data_root, "sf0.001")), RUN).load())
     scans = [line for line in plan.splitlines() if "form_rows" in line and "PushedFilters" in line]
     assert scans and all("EqualTo(page_no,1)" in line for line in scans)
 
 
 def test_lines_are_dealt_out_by_bucket_between_join_and_window(spark, data_root):
-    import os
-
     from labsluice.sources.lines import ranked_lines
 
     sf = os.path.join(data_root, "sf0.001")

@@ -64,6 +64,14 @@ CASES = {
     "collect_to_result_days": (jobs.collect_to_result_days, reports_sql.COLLECT_TO_RESULT_DAYS_SQL),
     "enrollment_by_site_month": (jobs.enrollment_by_site_month,
                                  reports_sql.ENROLLMENT_BY_SITE_MONTH_SQL),
+    "corrected_plate_results": (jobs.corrected_plate_results,
+                                reports_sql.CORRECTED_PLATE_RESULTS_SQL),
+    "instrument_agreement": (jobs.instrument_agreement,
+                             reports_sql.INSTRUMENT_AGREEMENT_SQL),
+    "mistyped_sample_ids": (jobs.mistyped_sample_ids,
+                            reports_sql.MISTYPED_SAMPLE_IDS_SQL),
+    "record_block_tag_profiles": (jobs.record_block_tag_profiles,
+                                  reports_sql.RECORD_BLOCK_TAG_PROFILES_SQL),
     "sample_link_groups": (jobs.sample_link_groups, reports_sql.SAMPLE_LINK_GROUPS_SQL),
     "placeholder_on_empty": (jobs.placeholder_on_empty, runs_sql.PLACEHOLDER_ON_EMPTY_SQL),
     "run_audit": (jobs.run_audit, runs_sql.RUN_AUDIT_SQL),
