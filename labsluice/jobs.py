@@ -12,10 +12,12 @@ default ``DEFAULT_RUN_TS`` keeps repeated runs comparable.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labsluice.operators.lineage import ScratchArea
 from labsluice.plans import (
     comparisons,
     forms,
@@ -32,6 +34,7 @@ from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
 from labsluice.session import job_dir
 from labsluice.sinks import tables, workbooks
+from labsluice.sources import pdf
 from labsluice.sources.tables import Area
 from labsluice.streaming import jobs as stream_jobs
 from labsluice.streaming.ingest import StreamStore
@@ -64,15 +67,16 @@ def _history(spark, tables_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 # --- the three pipelines --------------------------------------------------
 
-def _load(spark, tables_dir, pipeline, run_id, run_ts, store_dir) -> DataFrame:
+def _load(job: runs.Job, pipeline: str, run_id: int, store_dir: str | None) -> DataFrame:
+    spark = job.area.spark
     store = runs.RunStore(spark, store_dir or job_dir(spark, f"{pipeline}_load"))
-    return runs.load_results(_area(spark, tables_dir), store, pipeline, run_id, run_ts)
+    return runs.load_results(store, pipeline, job, run_id)
 
 
 def plate_report_load(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
                       run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
     """Replace the plate results table: one row per well with its run's metadata."""
-    return _load(spark, tables_dir, "plate", run_id, run_ts, store_dir)
+    return _load(_plate(spark, tables_dir, run_ts), "plate", run_id, store_dir)
 
 
 def plate_report_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -83,7 +87,7 @@ def plate_report_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RU
 def record_blocks_load(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
                        run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
     """Replace the record results table: one typed row per six-record sample block."""
-    return _load(spark, tables_dir, "record", run_id, run_ts, store_dir)
+    return _load(_records(spark, tables_dir, run_ts), "record", run_id, store_dir)
 
 
 def record_blocks_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -94,7 +98,23 @@ def record_blocks_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_R
 def enrollment_forms_load(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
                           run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
     """Replace the enrollment table by the typed rows of the forms' enrollment tables."""
-    return _load(spark, tables_dir, "enrollment", run_id, run_ts, store_dir)
+    return _load(_forms(spark, tables_dir, run_ts), "enrollment", run_id, store_dir)
+
+
+def enrollment_forms_from_pdfs(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                               run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Replace the enrollment table by the rows read from the PDF forms themselves."""
+    area = _area(spark, tables_dir)
+    docs, contents = forms.pdf_forms(area)
+    with closing(ScratchArea(spark, "pdf-forms")) as scratch:
+        rows = scratch.materialize(pdf.extract_tables(contents).where("error IS NULL"), "rows")
+        return _load(EnrollmentForms(area, run_ts, docs=docs, rows=rows), "enrollment", run_id, store_dir)
+
+
+def pdf_table_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First ruled table of each page of every PDF form, or why a document can't be read."""
+    documents = _area(spark, tables_dir).table("form_pdfs").withColumnRenamed("pdf_id", "doc_id")
+    return pdf.extract_tables(documents).where("error IS NOT NULL OR table_no = 0")
 
 
 def enrollment_forms_rejects(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

@@ -79,6 +79,13 @@ def form_docs(area: Area, latest: bool = True) -> DataFrame:
     return form_documents(area.form_files, area.drop_folders, latest=latest)
 
 
+def pdf_forms(area: Area) -> tuple[DataFrame, DataFrame]:
+    """Enrollment forms that come as PDF documents: the latest per path, and their contents."""
+    pdfs = area.table("form_pdfs").withColumnRenamed("pdf_id", "doc_id")
+    docs = form_documents(pdfs.drop("content"), area.drop_folders)
+    return docs, pdfs.join(docs.select("doc_id"), "doc_id", "left_semi").select("doc_id", "content")
+
+
 class EnrollmentForms:
     """The enrollment pipeline over one ingestion area (lazy DataFrames)."""
 

@@ -7,6 +7,7 @@ An ingestion area is a folder holding one Parquet table per listing:
 * ``report_lines``  the physical lines of those files
 * ``form_files``    form PDFs found in the folders
 * ``form_rows``     table rows extracted from the PDFs (cells as text)
+* ``form_pdfs``     enrollment forms with their content, read only by the PDF jobs
 * ``ingest_ledger`` files consumed by earlier runs
 """
 

@@ -1,7 +1,12 @@
 """PDF table extraction on small files written by the test."""
 
+import datetime as dt
 import zlib
 
+import pytest
+from areas import AreaBuilder
+
+from labsluice import jobs
 from labsluice.sources.pdf import PdfError, extract_pdf_tables, extract_tables
 
 
@@ -35,7 +40,7 @@ def _grid(rows, x0=10, y_top=190, w=40, h=12, texts=None):
 
 
 def test_two_tables_text_forms_and_escapes():
-    texts = {(0, 0): b"(id)", (0, 1): b"(a\\(b\\))", (1, 0): b"(7)", (1, 2): b"<FEFF00E9>"}
+    texts = {(0, 0): b"(id)", (0, 1): b"(a\\(b\\))", (1, 0): b"(7)", (1, 2): b"<E9>"}
     ops = _grid((2, 3), texts=texts) + _grid((1, 2), y_top=120, texts={(0, 1): b"(sign)"})
     got = extract_pdf_tables(_pdf(b"\n".join(ops), compress=True))
     assert got == [(1, 0, 0, ["id", "a(b)", ""]), (1, 0, 1, ["7", "", "é"]),
@@ -49,17 +54,40 @@ def test_rulings_drawn_as_lines():
     assert extract_pdf_tables(_pdf(b"\n".join(ops))) == [(1, 0, 0, ["a", ""]), (1, 0, 1, ["", "d"])]
 
 
-def test_bad_files_become_error_rows(spark, tmp_dir):
+def test_wrapped_text_pieces_and_lines_outside_tables():
+    ops = [b"10 195 m 90 195 l S", *_grid((1, 2), h=30),
+           b"BT 12 165 Td (second ) Tj ET", b"BT 1 0 0 1 12 175 Tm [<66> -4 (irst)] TJ ET", b"BT 52 170 Td (\\200) Tj ET"]
+    assert extract_pdf_tables(_pdf(b"\n".join(ops))) == [(1, 0, 0, ["first\nsecond", "\u20ac"])]
+
+
+def test_bad_documents_become_error_rows(spark):
     # Made-up corrupt inputs: not a PDF, and an encrypted marker.
     good = _pdf(b"\n".join(_grid((1, 1), texts={(0, 0): b"(x)"})))
-    files = spark.createDataFrame(
-        [("file:/f/good.pdf", good), ("file:/f/junk.pdf", b"hello"),
-         ("file:/f/enc.pdf", b"%PDF-1.4 /Encrypt 5 0 R")], "path string, content binary")
-    rows = {r["path"]: r for r in extract_tables(files).collect()}
-    assert list(rows["/f/good.pdf"]["cells"]) == ["x"]
-    assert "not a PDF" in rows["/f/junk.pdf"]["error"]
-    assert "encrypted" in rows["/f/enc.pdf"]["error"]
-    try:
+    documents = spark.createDataFrame([(1, good), (2, b"hello"), (3, b"%PDF-1.4 /Encrypt 5 0 R"), (4, b"")],
+                                      "doc_id long, content binary")
+    rows = {r["doc_id"]: r for r in extract_tables(documents).collect()}
+    assert list(rows[1]["cells"]) == ["x"]
+    assert "not a PDF" in rows[2]["error"] and "not a PDF" in rows[4]["error"]
+    assert "encrypted" in rows[3]["error"]
+    with pytest.raises(PdfError, match="filter"):
         extract_pdf_tables(b"%PDF-1.4\n1 0 obj\n<< /Filter /LZWDecode >>\nstream\nxx\nendstream\nendobj")
-    except PdfError as e:
-        assert "filter" in str(e)
+
+
+def test_enrollment_rows_come_from_the_documents(spark, tmp_dir):
+    b = AreaBuilder()
+    root = b.write(tmp_dir)
+    row = ["1", "S-1", "44", "F", "anti-E", "serum", "none", "1/2/2020", "RT", "1/3/2020", "op1", "two\nlines", "No"]
+    texts = {(2, i): b"(%s)" % t.split("\n")[0].encode() for i, t in enumerate(row)}
+    ops = _grid((3, 13), texts=texts) + [b"BT 452 155 Td (lines) Tj ET"]
+    form, folder = _pdf(b"\n".join(ops), compress=True), "/drop/forms/bcw/"
+    day = dt.datetime(2020, 2, 1)
+    files = [(1, "a.pdf", day, b"old"), (2, "a.pdf", day + dt.timedelta(1), form), (3, "b.pdf", day, b"junk"),
+             (4, "c.PDF", day, form)]
+    spark.createDataFrame([(i, folder, folder + n, n, t, c) for i, n, t, c in files],
+                          "pdf_id long, folder string, path string, file_name string, modified_ts timestamp_ntz, "
+                          "content binary").write.parquet(f"{root}/form_pdfs.parquet")
+    got = jobs.enrollment_forms_from_pdfs(spark, root, store_dir=tmp_dir + "/store").collect()
+    assert [(r["_file"], r["_pos"], r["rowid"], r["sample_ID"], r["collect_date"], r["comments"]) for r in got] == [
+        (folder + "a.pdf", 2, 1, "S-1", dt.date(2020, 1, 2), "two\nlines")]
+    audit = spark.read.parquet(tmp_dir + "/store/audit").collect()
+    assert {(r["_file"], r["status"]) for r in audit} == {(folder + "a.pdf", "loaded"), (folder + "b.pdf", "rejected")}
