@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from labsluice.operators.lineage import ScratchArea
 from labsluice.plans import (
     comparisons,
+    exports,
     forms,
     listing,
-    plate,
     plate_reports,
     quality,
-    records,
     runs,
     samples,
 )
@@ -33,7 +32,7 @@ from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
 from labsluice.session import job_dir
-from labsluice.sinks import tables, workbooks
+from labsluice.sinks import tables
 from labsluice.sources import pdf
 from labsluice.sources.tables import Area
 from labsluice.streaming import jobs as stream_jobs
@@ -376,31 +375,29 @@ def typed_table_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       runs.PLATE_TABLE, store.path("tables"))
 
 
-def plate_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def plate_report_workbooks(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Plate results exported to workbooks in source order."""
-    p = _plate(spark, tables_dir)
-    rows = p.load().join(p.files.select(F.col("path").alias("_file"), "_dir_rank"), "_file")
-    cols = [c for c in plate.LOAD_COLUMNS if c not in ("_file", "_pos", "dateinsert")]
-    return workbooks.export_workbooks(rows, cols, ["_dir_rank", "_file", "_pos"],
-                                      job_dir(spark, "plate_report_workbooks"), "plate")
+    return exports.export_results(_area(spark, tables_dir), "plate", run_ts,
+                                  job_dir(spark, "plate_report_workbooks"))
 
 
-def record_blocks_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def record_blocks_workbooks(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Record-block results exported to workbooks in source order."""
-    r = _records(spark, tables_dir)
-    rows = r.load().join(r.files.select(F.col("path").alias("_file"), "_dir_rank"), "_file")
-    cols = [c for c in records.LOAD_COLUMNS if c not in ("_file", "_block", "dateinsert")]
-    return workbooks.export_workbooks(rows, cols, ["_dir_rank", "_file", "_block"],
-                                      job_dir(spark, "record_blocks_workbooks"), "record")
+    return exports.export_results(_area(spark, tables_dir), "record", run_ts,
+                                  job_dir(spark, "record_blocks_workbooks"))
 
 
-def enrollment_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def enrollment_workbooks(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Enrollment rows exported to workbooks, each starting with the sentinel row."""
-    rows = _forms(spark, tables_dir).load(with_doc_id=True)
-    return workbooks.export_workbooks(rows, list(forms.FORM_COLUMNS),
-                                      ["_dir_rank", "_file", "_pos"],
-                                      job_dir(spark, "enrollment_workbooks"), "enrollment",
-                                      sentinel=forms.SENTINEL)
+    return exports.export_results(_area(spark, tables_dir), "enrollment", run_ts,
+                                  job_dir(spark, "enrollment_workbooks"))
+
+
+def archive_run_workbooks(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                          run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Export the workbooks of all pipelines, then archive them under stamped names."""
+    store = runs.RunStore(spark, store_dir or job_dir(spark, "archive_run_workbooks"))
+    return exports.archive_workbooks(_area(spark, tables_dir), store, run_id, run_ts)
 
 
 def run_audit(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,

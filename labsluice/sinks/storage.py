@@ -7,7 +7,9 @@ Spark can open will do.
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +42,38 @@ def write_binary_rows(df: DataFrame, content: Column, last_byte: int, out_dir: s
     (writer.partitionBy(folders) if folders else writer).text(out_dir)
 
 
-def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and path for a folder URI (local paths, ``file:``, ``hdfs://``, ``s3://``...)."""
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return pafs.LocalFileSystem(), path
-    if "://" not in uri:
-        return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+def write_named_files(df: DataFrame, last_byte: int, out_dir: str) -> None:
+    """Write each row's binary ``content`` to ``out_dir`` as a file called ``name``.
+
+    All contents end with ``last_byte``. Tasks write the files to a folder of
+    their own first; once all are there, each is moved to its place, where it
+    replaces a file of that name.
+    """
+    spark = df.sparkSession
+    staging = f"{out_dir.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    body = F.expr("substring(content, 1, octet_length(content) - 1)")
+    write_binary_rows(df, body, last_byte, staging, folders="name")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = fs.listStatusIterator(path(staging))
+    while folders.hasNext():
+        folder = folders.next()
+        if folder.isDirectory():
+            name = unquote(folder.getPath().getName().removeprefix("name="))
+            written = fs.listStatus(folder.getPath())[0].getPath()
+            move_file(spark, written.toString(), f"{out_dir.rstrip('/')}/{name}")
+    fs.delete(path(staging), True)
 
 
-def ensure_dir(uri: str) -> None:
-    fs, path = filesystem(uri)
-    fs.create_dir(path, recursive=True)
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within one storage system; an existing target is replaced."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    place = hadoop.Path(target)
+    fs = place.getFileSystem(conf)
+    fs.mkdirs(place.getParent())
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(hadoop.Path(source)), fs.makeQualified(place), how)
