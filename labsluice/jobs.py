@@ -34,6 +34,7 @@ from labsluice.plans.records import RecordBlocks
 from labsluice.session import job_dir
 from labsluice.sinks import tables
 from labsluice.sources import pdf
+from labsluice.sources.files import area_from_folders
 from labsluice.sources.tables import Area
 from labsluice.streaming import jobs as stream_jobs
 from labsluice.streaming.ingest import StreamStore
@@ -110,6 +111,17 @@ def enrollment_forms_from_pdfs(spark: SparkSession, tables_dir: str, run_id: int
         return _load(EnrollmentForms(area, run_ts, docs=docs, rows=rows), "enrollment", run_id, store_dir)
 
 
+def plate_report_from_folders(spark: SparkSession, drop_folders: DataFrame, root: str = "",
+                              run_id: int = DEFAULT_RUN_ID, run_ts=DEFAULT_RUN_TS,
+                              store_dir: str | None = None) -> DataFrame:
+    """Replace the plate results table by the rows of the text files lying in the drop folders.
+
+    ``drop_folders`` lists the folders; with ``root`` they lie below that folder.
+    """
+    return _load(PlateReport(area_from_folders(spark, drop_folders, root=root), run_ts), "plate",
+                 run_id, store_dir)
+
+
 def pdf_table_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ruled table of each page of every PDF form, or why a document can't be read."""
     documents = _area(spark, tables_dir).table("form_pdfs").withColumnRenamed("pdf_id", "doc_id")
