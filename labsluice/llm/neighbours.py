@@ -10,7 +10,8 @@ What the tables find is merged and ranked by exact inner products.
 
 How many buckets are worth a visit depends on the data. It is measured: for a
 bounded sample of queries the true neighbours are found by exact search, and
-the number of visits is set so that ``recall`` of them lie on the way.
+the number of visits is set so that ``recall`` of them lie on the way. If no
+number of visits does that, larger buckets are used, and in the end exact search.
 
 Buckets are dealt over the tasks, and a query travels only to tasks that hold
 buckets it visits. A bucket that outgrows ``SLICE`` rows is cut into slices.
@@ -260,9 +261,9 @@ def _search(rows: DataFrame, queries: DataFrame, hashes: Hashes, visits: int, di
                                             f"id long, vector {kind}, floor double, buckets array<long>"),
                                 "asked")
     cut = (asked.select("id", "vector", "floor", F.explode("buckets").alias("bucket")).join(crowded, "bucket")
-           .select("id", "vector", "floor", "bucket", F.explode(F.sequence(F.lit(1), F.col("slices") - 1)).alias("part"))
-           .select(cell(F.col("bucket"), F.col("part")).alias("cell"), "id", "vector",
-                   F.array("bucket").alias("buckets"), "floor"))
+           .select(F.explode(F.array_distinct(F.transform(
+               F.sequence(F.lit(1), F.col("slices") - 1), lambda part: cell(F.col("bucket"), part)))).alias("cell"),
+               "id", "vector", F.array("bucket").alias("buckets"), "floor"))
     # A query is sent once to a cell, however many of its buckets lie there.
     targets = F.transform("buckets", lambda b: F.struct(cell(b, F.lit(0)).alias("cell"), b.alias("bucket")))
     sent = (asked.withColumn("_to", targets)
@@ -283,22 +284,55 @@ def _merge(found: DataFrame, top: int) -> DataFrame:
                     F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.cost")).alias("score")))
 
 
-def _visits_needed(truth: DataFrame, rows: DataFrame, hashes: Hashes, dimension: int,
-                   recall: float) -> int:
-    """Visits after which ``recall`` of the sample's true neighbours have been passed."""
+def _known_pairs(truth: DataFrame, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the sample's queries and of their true neighbours, pair by pair."""
     pairs = truth.select("query_id", "vec_id")
     vectors = rows.select(F.col("id"), F.col("vector"))
     known = (pairs.join(vectors.toDF("query_id", "query"), "query_id")
              .join(vectors.toDF("vec_id", "row"), "vec_id").select("query", "row").collect())
-    if not known:
-        return 1
     query, row = (np.array([r[i] for r in known], "f8") for i in (0, 1))
-    first = np.full(len(known), MOST_VISITS)
-    for i, t in product(range(0, len(known), 256), range(hashes.tables)):
+    return query, row
+
+
+def _visits_needed(query: np.ndarray, row: np.ndarray, hashes: Hashes, recall: float) -> int | None:
+    """Visits after which ``recall`` of the known pairs have met; None if too many never do."""
+    never = hashes.crossings.shape[0] + 1
+    first = np.full(len(query), never)
+    for i, t in product(range(0, len(query), 256), range(hashes.tables)):
         passed = hashes.visits(query[i:i + 256], t) == hashes.buckets(row[i:i + 256], t)[:, None]
-        at = np.where(passed.any(axis=1), passed.argmax(axis=1) + 1, MOST_VISITS)
+        at = np.where(passed.any(axis=1), passed.argmax(axis=1) + 1, never)
         first[i:i + 256] = np.minimum(first[i:i + 256], at)
-    return int(np.quantile(first, recall, method="higher"))
+    visits = int(np.quantile(first, recall, method="higher"))
+    return visits if visits < never else None
+
+
+def _compared(query: np.ndarray, sample: np.ndarray, hashes: Hashes, visits: int) -> float:
+    """Rows that a query is compared with in all tables, as a share of all rows."""
+    share = 0.0
+    for t in range(hashes.tables):
+        held = hashes.buckets(sample, t)
+        share += np.mean([np.isin(held, seen).mean() for seen in hashes.visits(query, t)[:, :visits]])
+    return share
+
+
+def choose_hashes(query: np.ndarray, row: np.ndarray, sample: np.ndarray, n: int, longest: float,
+                  recall: float) -> tuple[Hashes, int]:
+    """Hashes for ``n`` rows and the visits with which they pass ``recall`` of the known pairs.
+
+    Where the projections that suit ``n`` miss too many pairs, fewer are used.
+    If that compares no fewer rows than exact search, the choice is exact search.
+    """
+    dimension = sample.shape[1]
+    finest = max(1, round(np.log2(max(2, n / BUCKET_ROWS))))
+    for projections in range(finest, 0, -1) if len(query) else ():
+        hashes = Hashes(dimension, projections, longest)
+        visits = _visits_needed(query, row, hashes, recall)
+        if visits is not None:
+            some = query[::max(1, len(query) // 64)]
+            if projections == finest or _compared(some, sample, hashes, visits) < 1:
+                return hashes, visits
+            break
+    return Hashes(dimension, 0, longest, tables=1), 1
 
 
 def nearest(vectors: DataFrame, is_query: Column, scratch: ScratchArea, top: int = 20,
@@ -333,10 +367,9 @@ def nearest(vectors: DataFrame, is_query: Column, scratch: ScratchArea, top: int
 
     sample = queries.orderBy(F.xxhash64("id", F.lit(3)), "id").limit(SAMPLE)
     truth = scratch.materialize(_merge(exact(sample), top), "truth")
-    hashes = Hashes(dimension, max(1, round(np.log2(max(2, n / BUCKET_ROWS)))), longest)
     both = rows.join(truth.select(F.col("vec_id").alias("id")).distinct(), "id", "left_semi").union(
         queries.join(truth.select(F.col("query_id").alias("id")).distinct(), "id", "left_semi")).distinct()
-    visits = _visits_needed(truth, both, hashes, dimension, recall)
+    hashes, visits = choose_hashes(*_known_pairs(truth, both), known, n, longest, recall)
     found = scratch.materialize(
         _merge(_search(rows, queries, hashes, visits, dimension, kind, top, n, known, scratch), top), "found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(top, n - 1))

@@ -117,3 +117,17 @@ def test_neighbours_against_brute_force(spark, scratch):
     few = neighbours.nearest(frame.where("vec_id < 4"), F.col("vec_id") == 0, scratch, top=5).collect()
     assert {r["vec_id"] for r in few} == {1, 2, 3}
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") == 0, scratch).count() == 0
+
+
+def test_neighbours_are_found_among_many_small_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET_ROWS", 1)          # projections as for 4096 times the rows
+    v = np.random.default_rng(5).normal(size=(3000, 16))
+    frame = spark.createDataFrame([(i, a.tolist()) for i, a in enumerate(v)],
+                                  "vec_id long, embedding array<double>")
+    rows = neighbours.nearest(frame, F.col("vec_id") % 20 == 0, scratch, top=20).collect()
+    got = {(r["query_id"], r["vec_id"]) for r in rows}
+    score = v[::20] @ v.T
+    score[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    want = {(20 * q, int(i)) for q, s in enumerate(score) for i in np.argsort(-s)[:20]}
+    recall = len(got & want) / len(want)
+    assert recall >= 0.95, recall
