@@ -47,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     docs = docs.select(*DOCUMENT_COLUMNS)
     with closing(ScratchArea(spark, "pipeline-duplicates")) as scratch:
         surplus = keep(simhash.surplus_documents(docs, scratch), "pipeline-duplicates")
-    return docs.join(surplus, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    return simhash.drop_surplus(docs, surplus)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -143,8 +143,9 @@ def near_duplicates(docs: DataFrame, scratch: ScratchArea, size: int = SHINGLE_W
 
     ``component_id`` is the smallest id reachable over links, its own included.
     """
+    kind = docs.schema["doc_id"].dataType.simpleString()
     prints = scratch.materialize(
-        map_batches(docs.select("doc_id", "text"), _fingerprints(size), "doc_id long, fp long"),
+        map_batches(docs.select("doc_id", "text"), _fingerprints(size), f"doc_id {kind}, fp long"),
         "fingerprints")
     distinct = scratch.materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct")
     linked = connected_components(near_links(distinct, scratch, max_bits), scratch)
@@ -157,8 +158,26 @@ def near_duplicates(docs: DataFrame, scratch: ScratchArea, size: int = SHINGLE_W
     return prints.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """Orders rows by id, null last, and tells different rows with the same id apart."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                    F.xxhash64(*docs.columns).alias("content"))
+
+
 def surplus_documents(docs: DataFrame, scratch: ScratchArea, size: int = SHINGLE_WORDS,
                       max_bits: int = MAX_BITS) -> DataFrame:
-    """Ids of all documents but the one with the smallest id of each component."""
-    groups = near_duplicates(docs, scratch, size, max_bits)
-    return groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    """Keys of the rows of which some must go, so that one row of each component stays.
+
+    The first row by id stays. It is listed, with ``stays`` true, only if it is repeated.
+    """
+    groups = near_duplicates(docs.select(_row_key(docs).alias("doc_id"), "text"), scratch, size, max_bits)
+    first = F.col("doc_id") == F.col("component_id")
+    return (groups.groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("n"))
+            .where(~first | (F.col("n") > 1)).select(F.col("doc_id").alias("_key"), first.alias("stays")))
+
+
+def drop_surplus(docs: DataFrame, surplus: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``surplus_documents`` found in them."""
+    keyed = docs.withColumn("_key", _row_key(docs))
+    once = keyed.join(surplus.where("stays"), "_key", "left_semi").dropDuplicates(["_key"])
+    return keyed.join(surplus, "_key", "left_anti").union(once).select(*docs.columns)

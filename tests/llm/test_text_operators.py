@@ -1,12 +1,14 @@
 """Operators with an exact answer, against plain Python on small odd rows."""
 
 import random
+from collections import Counter
 
 import brute
 import pytest
 from conftest import ROWS, SCHEMA
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from labsluice.llm import line_dedup, merkle, mixing, personal_data, simhash
 
 TEXT = {r[0]: r[1] for r in ROWS}
@@ -40,6 +42,15 @@ def test_no_near_pair_is_missed(spark, scratch, crowded):
                 assert together == (want[a] == want[b])
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, other, third = ("one two three four five " * 9, "six seven eight nine ten " * 9, "a b c d e f g " * 9)
+    rows = [(1, same), (2, same), (2, other), (3, third), (3, third), (None, third),
+            (None, "only here, without an id"), (None, "only here, without an id")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r["doc_id"], r["text"]) for r in kept) == Counter([(1, same), (2, other), (3, third), rows[-1]])
+
+
 def test_repeated_lines(docs, scratch):
     bitmaps = scratch.materialize(line_dedup.keep_bitmaps(docs, scratch), "bitmaps")
     kept = line_dedup.keep_lines(docs, bitmaps, counts=True)
