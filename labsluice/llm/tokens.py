@@ -24,16 +24,17 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     """Build the encoder from a tokenizer file's JSON text.
 
     Ids must be in the order in which merges apply, as they are in vocabularies
-    whose ids follow their merges. Special tokens in a text are ordinary text.
+    whose ids follow their merges. Where a text holds an added token of the file,
+    such as a separator, that is one token.
     """
     data = json.loads(vocabulary)
-    special = {t["content"] for t in data.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in token): i
              for token, i in data["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def encode(encoding: tiktoken.Encoding, text: str | None) -> array:
     """Token ids of a text, as unsigned 32-bit numbers."""
-    return array("I", encoding.encode_ordinary(text or ""))
+    return array("I", encoding.encode(text or "", allowed_special="all", disallowed_special=()))

@@ -11,7 +11,7 @@ from conftest import ROWS, SCHEMA
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from labsluice.llm import jobs, language, neighbours, packing, quality, warc
+from labsluice.llm import jobs, language, neighbours, packing, quality, tokens, warc
 
 
 def test_quality_on_held_out_labels(spark, data_root):
@@ -45,7 +45,6 @@ def test_packing_is_gapless_and_tokens_are_right(spark, docs, scratch):
     vocabulary = jobs.default_vocabulary()
     rows = packing.pack_documents(docs, vocabulary, scratch, capacity=512).collect()
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     ids = {r[0]: np.array(tokenizer.encode(r[1] or "", add_special_tokens=False).ids + [0], "<u4")
            for r in ROWS}
     pieces, sequences = {}, {}
@@ -64,6 +63,15 @@ def test_packing_is_gapless_and_tokens_are_right(spark, docs, scratch):
     assert packing.pack_documents(docs.limit(0), vocabulary, scratch).count() == 0
 
 
+def test_added_tokens_in_a_text_are_single_tokens():
+    vocabulary = jobs.default_vocabulary()
+    tokenizer = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as f:
+        encoding = tokens.load_encoding(f.read())
+    for text in ("one  <|endoftext|>\n two", "<|endoftext|><|endoftext|>", "<|endoftext| >", "a <b>"):
+        assert list(tokens.encode(encoding, text)) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plans_come_close_to_the_bound():
     rng = np.random.default_rng(2)
     counts = np.bincount(rng.integers(1, 2048, 20000), minlength=2049)
