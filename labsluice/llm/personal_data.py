@@ -42,7 +42,7 @@ BASE = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A cheap test that every text with a match passes.
+#: Cheap tests that every text with a match passes: a part it holds, a pattern it matches.
 _HINT = {"email": "@", "ip": ".", "phone": "+"}
 _LOOSE = {
     "email": r"(?i)(?<![a-z0-9._-])[a-z0-9._-]{1,64}+\s?[(\[]at[)\]]\s?[a-z0-9-]{1,63}+"
@@ -50,7 +50,7 @@ _LOOSE = {
     "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])",
     "phone": r"(?<![0-9+)(-])(?<![0-9+)(-]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
 }
-_LOOSE_HINT = {"email": "at", "ip": ":", "phone": "-"}
+_LOOSE_HINT = {"email": r"(?i)[(\[]at[)\]]", "ip": ":", "phone": r"[0-9]{3}[\x20.-][0-9]{4}"}
 
 #: Generic and common country top-level domains.
 TOP_LEVEL = ("com", "org", "net", "edu", "gov", "mil", "int", "info", "biz", "io", "de", "fr", "es",
@@ -117,18 +117,20 @@ def _search(text: Column) -> tuple[Column, Column]:
     none = F.array().cast(_SPAN)
 
     def hinted(hint, spans):
-        return spans if hint is None else F.when(F.contains(text, F.lit(hint)), spans).otherwise(none)
+        return F.when(hint, spans).otherwise(none)
 
     base, extra = [], []
     for i, kind in enumerate(KINDS):
-        spans = hinted(_HINT.get(kind), _matches(text, BASE[kind], i, 1))
+        spans = _matches(text, BASE[kind], i, 1)
+        if kind in _HINT:
+            spans = hinted(F.contains(text, F.lit(_HINT[kind])), spans)
         if kind == "card":
             base.append(F.filter(spans, lambda s: luhn(_digits(s["text"]))))
             extra.append(F.transform(F.filter(spans, lambda s: ~luhn(_digits(s["text"]))),
                                      lambda s: s.withField("form", F.lit(0))))
         else:
             base.append(F.filter(spans, partial(_accepts, kind)))
-            extra.append(hinted(_LOOSE_HINT[kind], _matches(text, _LOOSE[kind], i, 0)))
+            extra.append(hinted(text.rlike(_LOOSE_HINT[kind]), _matches(text, _LOOSE[kind], i, 0)))
     return F.concat(*base), F.concat(*extra)
 
 

@@ -80,6 +80,14 @@ def test_base_spans_match_the_plain_patterns(docs, scratch):
         assert {tuple(s) for s in r["base"]} <= {tuple(s) for s in r["spans"]}
 
 
+def test_loose_spans_are_proposed_however_they_are_written(spark):
+    # Made-up addresses and numbers.
+    texts = ["JOHN [AT] EXAMPLE [DOT] COM", "john (at) example (dot) com", "555.010.9999", "(555) 010 9999"]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = frame.select("text", personal_data._search(F.col("text"))[1].alias("extra")).collect()
+    assert {r["text"]: [s["text"] for s in r["extra"]] for r in found} == {t: [t] for t in texts}
+
+
 def test_mix_meets_targets_and_repeats(docs, scratch):
     planned, rates = mixing.plan_mix(docs, scratch)
     rows = {r["doc_id"]: r for r in planned.collect()}
