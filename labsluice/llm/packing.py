@@ -6,10 +6,9 @@ is a cutting-stock problem on the histogram of piece lengths. Its size depends
 on the sequence length alone, so it is solved on the driver however large the
 corpus is:
 
-* Its linear program has a variable for each combination of lengths that fits
-  a sequence. Multiplicative weights price the lengths, higher the more of a
-  length is still uncovered, and a knapsack table finds the combinations worth
-  most at these prices, one for every length.
+* Lengths are priced, long ones higher per token and all a little higher the
+  more of a length is left. A knapsack table finds the combinations worth most
+  at these prices, one for every length.
 * Each combination is bought in whole sequences, as often as pieces last.
 * Pieces left at the end go where they fit best.
 
