@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labsluice.llm import (
+    fill_in_middle,
     language,
     line_dedup,
     merkle,
@@ -144,3 +145,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str, vocabulary: str | Non
     with closing(ScratchArea(spark, "packed-sequences")) as scratch:
         return keep(packing.pack_documents(read_table(spark, tables_dir, "documents"),
                                            vocabulary or default_vocabulary(), scratch), "packed-sequences")
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form, with digests of that and of the text restored from it."""
+    formed = fill_in_middle.rearrange(read_table(spark, tables_dir, "documents"))
+    return formed.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
