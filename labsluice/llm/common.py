@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,19 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterable
     return df.mapInArrow(fn, schema)
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches, one batch in memory at a time."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def record_batches(rows: Iterable[tuple], names: str, *types: pa.DataType,
+                   size: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of at most ``size`` rows; ``names`` are separated by spaces."""
+    for part in batched(rows, size):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), types)], names.split())
+
+
 def keep(df: DataFrame, job: str) -> DataFrame:
     """Write a job's result to a fresh folder of the shared storage and read it back."""
     spark = df.sparkSession

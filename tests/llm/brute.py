@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 
 import xxhash
@@ -81,3 +82,44 @@ def base_spans(text):
 
 def digest(text):
     return hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def repair_conversation(rows):
+    """Faults, cost, edits and digest of one conversation's (turn, role, text) rows, by best-first search."""
+    following = {0: 2, 1: 2, 2: 3, 3: 2}
+    keeps = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (3, "u"): 2, (2, "a"): 3}
+    names = {2: "user", 3: "assistant"}
+    rows = [(t, r or "", x or "") for t, r, x in rows]
+    faults = []
+    for i, (_, role, text) in enumerate(rows):
+        seen = re.findall(r"[^\x20\x09-\x0D]", text)
+        faults.append("blank" if not seen else "duplicate" if (role, text) in [r[1:] for r in rows[:i]]
+                      else "truncated" if seen[-1] not in ".!?" else None)
+    heap, done = [(0, "", 0, 0)], set()
+    while True:
+        cost, audit, i, state = heapq.heappop(heap)
+        if i == len(rows) and state in (0, 3):
+            break
+        if (i, state) in done:
+            continue
+        done.add((i, state))
+        heapq.heappush(heap, (cost + 5, audit + "I", i, following[state]))
+        if i < len(rows):
+            heapq.heappush(heap, (cost + 2, audit + "D", i + 1, state))
+            if faults[i] not in ("blank", "duplicate"):
+                stay = cost + (5 if faults[i] else 0)
+                heapq.heappush(heap, (stay + 1, audit + "R", i + 1, following[state]))
+                if (state, rows[i][1][:1]) in keeps:
+                    heapq.heappush(heap, (stay, audit + "K", i + 1, keeps[state, rows[i][1][:1]]))
+    lines, i, state = [], 0, 0
+    for letter in audit:
+        role, text = ("", "") if letter == "I" else rows[i][1:]
+        i += letter != "I"
+        if letter != "D":
+            state = keeps[state, role[:1]] if letter == "K" else following[state]
+            lines.append(f"{role if letter == 'K' else names[state]}:{text}")
+    turns = {t for t, *_ in rows if t is not None}
+    gaps = max(turns) - min(turns) + 1 - len(turns) if turns else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in zip(rows, rows[1:]))
+    return (gaps, *[faults.count(f) for f in ("blank", "duplicate", "truncated")], illegal, cost, audit,
+            hashlib.sha256("\n".join(lines).encode()).hexdigest())
