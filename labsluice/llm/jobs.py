@@ -22,6 +22,7 @@ from labsluice.llm import (
     personal_data,
     quality,
     simhash,
+    toxicity,
     warc,
 )
 from labsluice.llm.common import keep, read_table
@@ -153,3 +154,12 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return formed.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; a third of the labels is held out for testing."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    model = toxicity.train(docs, labels.where(_fold("doc_id", 3) != 1))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", F.coalesce(_fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"),
+                         "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
