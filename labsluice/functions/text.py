@@ -16,6 +16,7 @@ NULL_TOKENS = (
 
 # Default date layout of the forms and of the plate metadata.
 US_DATE = "M/d/yyyy"
+TIME_OF_DAY = "^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 
 
 def _col(c: Column | str) -> Column:
@@ -69,6 +70,23 @@ def parse_us_date(c: Column | str, fmt: str = US_DATE) -> Column:
     return F.try_to_date(_col(c), fmt)
 
 
+def wall_clock(date: Column, time: Column | str) -> Column:
+    """A date and a time of day (H:mm:ss) as ``timestamp_ntz``; null where either doesn't parse.
+
+    Built from its parts, since parsing a timestamp would read it in the session's
+    time zone, where some times of day don't exist.
+    """
+    parts = [F.regexp_extract(_col(time), TIME_OF_DAY, i).try_cast("int") for i in (1, 2, 3)]
+    return F.try_make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), *parts)
+
+
+def parse_record_stamp(c: Column | str) -> Column:
+    """A stamp of 14 digits (yyyyMMddHHmmss) as ``timestamp_ntz``, null when it is none."""
+    c = F.when(_col(c).rlike("^[0-9]{14}$"), _col(c))
+    time = F.concat_ws(":", c.substr(9, 2), c.substr(11, 2), c.substr(13, 2))
+    return wall_clock(F.try_to_date(c.substr(1, 8), "yyyyMMdd"), time)
+
+
 def plain_digits(c: Column | str) -> Column:
     """Write a numeric stamp out as plain digits.
 

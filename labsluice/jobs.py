@@ -20,13 +20,19 @@ from pyspark.sql import functions as F
 from labsluice.operators.lineage import ScratchArea
 from labsluice.plans import (
     comparisons,
+    controls,
+    daily_load,
     exports,
     forms,
     listing,
     plate_reports,
     quality,
+    refresh,
     runs,
+    salvage,
     samples,
+    study,
+    undeclared,
 )
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
@@ -60,9 +66,9 @@ def _forms(spark, tables_dir, run_ts=DEFAULT_RUN_TS) -> EnrollmentForms:
     return EnrollmentForms(_area(spark, tables_dir), run_ts)
 
 
-def _history(spark, tables_dir, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+def _history(spark, tables_dir, run_ts=DEFAULT_RUN_TS, with_assay=False) -> DataFrame:
     area = _area(spark, tables_dir)
-    return samples.result_history(PlateReport(area, run_ts), RecordBlocks(area, run_ts))
+    return samples.result_history(PlateReport(area, run_ts), RecordBlocks(area, run_ts), with_assay)
 
 
 # --- the three pipelines --------------------------------------------------
@@ -455,6 +461,62 @@ def reject_reasons_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_
         F.count(F.lit(1)).alias("n_rejects"), F.countDistinct("_file").alias("n_files"))
 
 
+# --- results kept up to date, recovered or looked up ------------------------------
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a fresh folder of the shared storage and read it back."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def salvaged_record_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocks that are still whole in rejected record files, and why the others aren't."""
+    with closing(ScratchArea(spark, "salvage")) as scratch:
+        return _kept(salvage.salvaged_blocks(_records(spark, tables_dir), scratch), "salvaged_record_blocks")
+
+
+def results_after_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient well with the latest earlier control run of its instrument."""
+    with closing(ScratchArea(spark, "controls")) as scratch:
+        return _kept(controls.results_after_controls(_plate(spark, tables_dir), scratch), "results_after_controls")
+
+
+def plate_results_refresh(spark: SparkSession, tables_dir: str, run_id: int = DEFAULT_RUN_ID,
+                          run_ts=DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Take new plate files into the stored results, rewriting only the run dates they change."""
+    area = _area(spark, tables_dir)
+    store = refresh.DatedResults(spark, store_dir or job_dir(spark, "plate_results_refresh"))
+    if store.read().isEmpty():
+        refresh.load_consumed(area, store, run_ts)
+    return store.refresh(area, area.ingest_ledger, run_id, run_ts)
+
+
+def undeclared_report_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of plate reports beyond the declared ones; stores the results with each row's."""
+    plate = _plate(spark, tables_dir)
+    undeclared.load_with_undeclared(plate).write.parquet(job_dir(spark, "plate_results_with_undeclared"))
+    return undeclared.undeclared_fields(plate)
+
+
+def rolling_instrument_load(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Each instrument's results, samples and median density over the last ``days`` days, day by day."""
+    summaries = _kept(daily_load.daily_summaries(_plate(spark, tables_dir).load()), "daily_summaries")
+    return daily_load.rolling_load(summaries, days)
+
+
+def study_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The study table: every enrolled sample with the results that belong to its collection."""
+    with closing(ScratchArea(spark, "study")) as scratch:
+        return _kept(study.study_results(_forms(spark, tables_dir), _history(spark, tables_dir, with_assay=True),
+                                         scratch), "study_results")
+
+
+def contradicting_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples about which their enrollment forms disagree, with every value given."""
+    return study.contradicting_enrollments(_forms(spark, tables_dir))
+
+
 # --- streaming -------------------------------------------------------------------
 
 def _stream_store(spark: SparkSession, name: str, store_dir: str | None):

@@ -21,9 +21,10 @@ from labsluice.functions.text import field, na_tokens_to_null, plain_digits, spl
 from labsluice.plans.plate import PlateReport, plate_files
 from labsluice.plans.quality import CALLS
 from labsluice.plans.records import RecordBlocks
-from labsluice.plans.samples import QC_SAMPLES, RECORD_TS_FORMAT
+from labsluice.plans.samples import QC_SAMPLES
 from labsluice.sources.tables import Area
 
+RECORD_STAMP = "yyyyMMddHHmmss"
 INSTRUMENT_FIELD = 12
 
 
@@ -151,7 +152,7 @@ def tag_profiles(records: RecordBlocks) -> DataFrame:
     rows = records.chunks().select(
         "file_id", "_block", "_slot", F.coalesce("tag", F.lit("")).alias("tag"),
         na_tokens_to_null(field(split_fields("text"), INSTRUMENT_FIELD)).alias("instrument"),
-        F.trunc(F.try_to_date(plain_digits("date"), RECORD_TS_FORMAT), "month").alias("month"))
+        F.trunc(F.try_to_date(plain_digits("date"), RECORD_STAMP), "month").alias("month"))
     blocks = rows.groupBy("file_id", "_block").agg(
         F.coalesce(*[at(k, "instrument") for k in slots]).alias("instrument"),
         F.coalesce(*[at(k, "month") for k in slots]).alias("month"),

@@ -16,6 +16,7 @@ and splits a dominating file's partition otherwise.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -148,8 +149,11 @@ class PlateReport:
         keep = F.col("rank") < F.col("_last") if lay.drop_trailer else F.col("rank") <= F.col("_last")
         return body.join(per_file, "file_id").where(keep)
 
-    def bound_rows(self) -> DataFrame:
-        """Body fields bound to header names, metadata attached, checks computed."""
+    def bound_rows(self, more: Mapping[str, Column] | None = None) -> DataFrame:
+        """Body fields bound to header names, metadata attached, checks computed.
+
+        ``more`` names further columns over the body line and its file's layout.
+        """
         lay = self.layout
         fields = split_fields(F.col("text"))
         body = [na_tokens_to_null(field(fields, F.col(f"_i_{c}") - 1)).alias(c)
@@ -157,7 +161,7 @@ class PlateReport:
         meta = [F.col(f"_meta_{k}").alias(k if k != "date" else "_date_text") for k in META_KEYS]
         rows = self.body_lines().select(
             "file_id", "_file", F.col("line_no").alias("_pos"), F.col("text").alias("raw"),
-            *body, *meta)
+            *body, *meta, *[c.alias(n) for n, c in (more or {}).items()])
         date = parse_us_date(F.col("_date_text"), lay.date_format)
         bad_date = F.col("_date_text").isNotNull() & date.isNull()
         too_long = F.lit(False)
@@ -167,12 +171,11 @@ class PlateReport:
                 .withColumn("_bad_date", bad_date)
                 .withColumn("_too_long", too_long))
 
-    def load(self, with_file_id: bool = False) -> DataFrame:
+    def load(self, with_file_id: bool = False, more: Mapping[str, Column] | None = None) -> DataFrame:
         """Typed rows that pass validation, in the results-table layout."""
-        ok = self.bound_rows().where(~F.col("_bad_date") & ~F.col("_too_long"))
+        ok = self.bound_rows(more).where(~F.col("_bad_date") & ~F.col("_too_long"))
         out = ok.withColumn("dateinsert", run_date(self.run_ts))
-        cols = list(LOAD_COLUMNS) + (["file_id"] if with_file_id else [])
-        return out.select(*cols)
+        return out.select(*LOAD_COLUMNS, *(["file_id"] if with_file_id else []), *(more or {}))
 
     def rejects(self, with_file_id: bool = False) -> DataFrame:
         """Rows dropped by validation with a reason; files without a header line."""

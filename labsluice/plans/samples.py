@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labsluice.functions.text import parse_record_stamp
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
 
 # Control samples that sit on most plates.
 QC_SAMPLES = ("QC-NEG", "QC-POS")
-RECORD_TS_FORMAT = "yyyyMMddHHmmss"
 
 
 def not_qc(c) -> "F.Column":
@@ -26,19 +26,22 @@ def not_qc(c) -> "F.Column":
     return F.col(c).isNull() | ~F.col(c).isin(*QC_SAMPLES)
 
 
-def result_history(plate: PlateReport, records: RecordBlocks) -> DataFrame:
-    """Every result of every sample, from both formats, in one typed table."""
+def result_history(plate: PlateReport, records: RecordBlocks, with_assay: bool = False) -> DataFrame:
+    """Every result of every sample, from both formats, in one typed table.
+
+    ``with_assay`` adds the plate rows' assay, which records don't have.
+    """
+    assay = [F.col("assay")] if with_assay else []
     p = plate.load().select(
         F.trim("patient_id").alias("sample"), F.lit("plate").alias("source"), "_file",
         F.col("_pos").cast("long").alias("_pos"), F.col("result"), F.col("od"),
-        F.col("date").cast("timestamp_ntz").alias("result_ts"))
+        F.col("date").cast("timestamp_ntz").alias("result_ts"), *assay)
     r = records.load().select(
         F.trim("sample_id").alias("sample"), F.lit("record").alias("source"), "_file",
         F.col("_block").alias("_pos"), F.col("cutoff_result").alias("result"),
         F.col("od_for_cutoff").alias("od"),
-        F.try_to_timestamp(F.col("date"), F.lit(RECORD_TS_FORMAT)).cast("timestamp_ntz")
-        .alias("result_ts"))
-    return p.unionByName(r).where(F.col("sample").isNotNull())
+        parse_record_stamp("date").alias("result_ts"))
+    return p.unionByName(r, allowMissingColumns=True).where(F.col("sample").isNotNull())
 
 
 def repeat_tested(history: DataFrame) -> DataFrame:

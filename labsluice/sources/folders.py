@@ -78,8 +78,10 @@ def form_documents(form_files: DataFrame, folders: DataFrame, latest: bool = Tru
 def not_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Deliveries whose (path, modified_ts) no earlier run consumed.
 
-    The ledger is reduced to distinct keys first (replayed runs repeat rows),
-    so a much-repeated entry cannot pile up in one task of the anti join.
+    Unknown times are alike, so a file without one is consumed once. The ledger
+    is reduced to distinct keys first (replayed runs repeat rows), so a
+    much-repeated entry cannot pile up in one task of the anti join.
     """
-    seen = ledger.select("path", "modified_ts").distinct()
-    return files.join(seen, ["path", "modified_ts"], "left_anti")
+    seen = ledger.select(F.col("path").alias("_path"), F.col("modified_ts").alias("_modified")).distinct()
+    return files.join(seen, (F.col("path") == F.col("_path"))
+                      & F.col("modified_ts").eqNullSafe(F.col("_modified")), "left_anti")

@@ -43,6 +43,10 @@ class Area:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def replaced(self, **tables: DataFrame) -> Area:
+        """The same area with other rows for some of its tables."""
+        return Area(self.spark, self.root, {**self._cache, **tables})
+
     @property
     def drop_folders(self) -> DataFrame:
         return self.table("drop_folders")

@@ -14,6 +14,7 @@ from labsluice.plans import (
     reports_sql,
     runs_sql,
     streams_sql,
+    study_sql,
 )
 
 CASES = {
@@ -72,6 +73,12 @@ CASES = {
                             reports_sql.MISTYPED_SAMPLE_IDS_SQL),
     "record_block_tag_profiles": (jobs.record_block_tag_profiles,
                                   reports_sql.RECORD_BLOCK_TAG_PROFILES_SQL),
+    "contradicting_enrollments": (jobs.contradicting_enrollments, study_sql.CONTRADICTING_ENROLLMENTS_SQL),
+    "results_after_controls": (jobs.results_after_controls, study_sql.RESULTS_AFTER_CONTROLS_SQL),
+    "study_results": (jobs.study_results, study_sql.STUDY_RESULTS_SQL),
+    "salvaged_record_blocks": (lambda spark, root: jobs.salvaged_record_blocks(spark, root).drop("reason"),
+                               study_sql.SALVAGED_RECORD_BLOCKS_SQL),
+    "undeclared_report_fields": (jobs.undeclared_report_fields, study_sql.UNDECLARED_REPORT_FIELDS_SQL),
     "sample_link_groups": (jobs.sample_link_groups, reports_sql.SAMPLE_LINK_GROUPS_SQL),
     "placeholder_on_empty": (jobs.placeholder_on_empty, runs_sql.PLACEHOLDER_ON_EMPTY_SQL),
     "run_audit": (jobs.run_audit, runs_sql.RUN_AUDIT_SQL),
