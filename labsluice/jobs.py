@@ -42,6 +42,7 @@ from labsluice.sinks import tables
 from labsluice.sources import pdf
 from labsluice.sources.files import area_from_folders
 from labsluice.sources.tables import Area
+from labsluice.streaming import completeness
 from labsluice.streaming import jobs as stream_jobs
 from labsluice.streaming.ingest import StreamStore
 
@@ -560,6 +561,13 @@ def stream_latest_delivery(spark: SparkSession, tables_dir: str, store_dir: str
         _area(spark, tables_dir), _stream_store(spark, "stream_latest_delivery", store_dir), **kw)
 
 
+def complete_reports_stream(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                            timeout_seconds: float = 5, **kw) -> DataFrame:
+    """Reports released once their closing line has come, and those that stay unfinished."""
+    return completeness.complete_reports_stream(
+        _area(spark, tables_dir), _stream_store(spark, "complete_reports_stream", store_dir), timeout_seconds, **kw)
+
+
 def stream_watermarked_daily_counts(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
                                     store_dir: str | None = None, **kw) -> DataFrame:
     """Daily plate-well counts with an event-time watermark on the run time."""

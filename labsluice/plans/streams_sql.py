@@ -46,3 +46,12 @@ STREAM_LATEST_DELIVERY_SQL = """
 SELECT path, arg_max(file_id, (modified_ts, file_id)) AS file_id, max(modified_ts) AS modified_ts,
        count(*) AS n_deliveries
 FROM report_files GROUP BY path"""
+
+COMPLETE_REPORTS_STREAM_SQL = """
+SELECT f.file_id, f.path AS _file, count(DISTINCT l.line_no) AS n_lines,
+       CASE WHEN bool_or((contains(f.path, 'Evolis') AND rtrim(l.text, chr(13)) = 'End of report')
+                         OR (contains(f.path, 'PR4100') AND string_split(rtrim(l.text, chr(13)), '|')[1] = 'L'))
+            THEN 'complete' ELSE 'unfinished' END AS status
+FROM report_files f JOIN drop_folders d ON d.folder = f.folder JOIN report_lines l ON l.file_id = f.file_id
+WHERE suffix(f.file_name, '.txt') AND (contains(f.path, 'Evolis') OR contains(f.path, 'PR4100'))
+GROUP BY f.file_id, f.path"""

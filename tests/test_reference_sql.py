@@ -90,6 +90,7 @@ CASES = {
     "record_blocks_stream": (jobs.record_blocks_stream, streams_sql.RECORD_BLOCKS_STREAM_SQL),
     "enrollment_forms_stream": (jobs.enrollment_forms_stream, streams_sql.ENROLLMENT_FORMS_STREAM_SQL),
     "stream_results_per_hour": (jobs.stream_results_per_hour, streams_sql.STREAM_RESULTS_PER_HOUR_SQL),
+    "complete_reports_stream": (jobs.complete_reports_stream, streams_sql.COMPLETE_REPORTS_STREAM_SQL),
     "stream_latest_delivery": (jobs.stream_latest_delivery, streams_sql.STREAM_LATEST_DELIVERY_SQL),
 }
 
