@@ -21,8 +21,8 @@ searched exactly.
 
 Defined results for odd input: vectors that are null, zero, of another length
 than most, or hold null or non-finite components take no part, and neither do
-rows without an id; rows repeated exactly count once; ties go to the smaller
-id. An empty table gives an empty result.
+rows without an id; rows repeated exactly count once; an id with several
+vectors may be found once for each of them; ties go to the smaller id. An empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -64,25 +64,94 @@ RESERVED_NETWORKS = r"^(0|10|127|22[4-9]|2[34][0-9]|25[0-5])\.|^192\.168\.|^169\
 CUES = r"(mail|contact|write|phone|call|tel|mobile|fax|card|visa|pay|host|address|login)[^a-z]"
 COUNTER_CUES = r"(order|invoice|version|isbn|serial|part|article|case|page|build|release)[^a-z]"
 
-_SPAN = "array<struct<start:int,kind:int,end:int,form:int,text:string>>"
+CONTEXT = 40                 # characters before a span that labelers look at
+
+_SPAN = "struct<start:int,kind:int,end:int,form:int,text:string,before:string,after:string>"
+_SHORTEST = 4                # characters of the shortest span that a pattern finds
+_BLOCK = 64                  # numbers added up one by one
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def sums_before(numbers: Column, levels: int = 3) -> Column:
+    """For each number of an array, the sum of those before it, in linear time.
+
+    Sums of whole blocks are taken first and added up by the same rule, so each
+    number only meets those of its own block.
+    """
+    def add(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0), lambda x, y: x + y)
+
+    def summed(values: Column) -> Column:
+        if not levels:
+            return F.transform(values, lambda _, i: add(F.slice(values, F.lit(1), i)))
+        blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / _BLOCK).cast("int")),
+                             lambda b: add(F.slice(values, b * _BLOCK + 1, F.lit(_BLOCK))))
+        return _bind(sums_before(blocks, levels - 1), lambda before: F.transform(
+            values, lambda _, i: F.get(before, F.floor(i / _BLOCK).cast("int"))
+            + add(F.slice(values, i - i % _BLOCK + 1, i % _BLOCK))))
+
+    return _bind(numbers, summed)
 
 
 def _matches(text: Column, pattern: str, kind: int, strict: int) -> Column:
-    """Spans of all matches; starts follow from the lengths of what lies between them."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("hit"))
-    none = F.array().cast(_SPAN)
+    """Spans of all matches; places and surroundings follow from what lies between them."""
+    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"))
+
+    def tail(value: Column) -> Column:
+        return F.right(value, F.lit(CONTEXT))
+
+    def spans(pairs: Column) -> Column:
+        sizes = F.transform(pairs, lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["hit"]), F.lit(0)))
+        tails = F.transform(pairs, lambda x: tail(F.concat_ws("", tail(x["gap"]), x["hit"])))
+        near = CONTEXT // _SHORTEST                  # so many spans and what is between them fill the context
 
-    def step(acc, x):
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        F.lit(strict).alias("form"), x["hit"].alias("text"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
+        def span(x: Column, i: Column, at: Column, tails: Column) -> Column:
+            start = F.get(at, i) + F.length(x["gap"])
+            first = F.greatest(i - near, F.lit(0))
+            before = F.concat(F.array_join(F.slice(tails, first + 1, i - first), ""), tail(x["gap"]))
+            after = _bind(F.get(pairs, i + 1), lambda y: F.left(F.concat_ws("", y["gap"], y["hit"]), F.lit(1)))
+            return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(x["hit"])).alias("end"),
+                            F.lit(strict).alias("form"), x["hit"].alias("text"), tail(before).alias("before"),
+                            after.alias("after"))
 
-    hits = F.filter(pairs, lambda x: x["hit"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(hits, start, step)["spans"]).otherwise(none)
+        found = _bind(sums_before(sizes), lambda at: _bind(tails, lambda tails: F.transform(
+            pairs, lambda x, i: span(x, i, at, tails))))
+        return F.filter(found, lambda s: s["text"].isNotNull())
+
+    none = F.array().cast(f"array<{_SPAN}>")
+    return F.when(text.rlike(pattern), _bind(pairs, spans).cast(f"array<{_SPAN}>")).otherwise(none)
+
+
+def _overlaps(span: Column, sorted_spans: Column) -> Column:
+    """Whether a span overlaps any of some that are in order and don't overlap each other.
+
+    Only the last one that begins before the span's end can; bisection finds it.
+    """
+    def halve(range_: Column, _: Column) -> Column:
+        mid = F.floor((range_["low"] + range_["high"]) / 2).cast("int")
+        before = (range_["low"] < range_["high"]) & (F.get(sorted_spans, mid)["start"] < span["end"])
+        return F.struct(F.when(before, mid + 1).otherwise(range_["low"]).alias("low"),
+                        F.when(before, range_["high"]).otherwise(F.least(mid, range_["high"])).alias("high"))
+
+    whole = F.struct(F.lit(0).alias("low"), F.size(sorted_spans).alias("high"))
+    last = F.aggregate(F.sequence(F.lit(1), F.lit(31)), whole, halve, lambda r: r["low"] - 1)
+    return F.coalesce(F.get(sorted_spans, last)["end"] > span["start"], F.lit(False))
+
+
+def _apart(extra: Column, base: Column) -> Column:
+    """The spans of ``extra`` that overlap none of ``base``."""
+    def without(kind: int, spans: Column) -> Column:
+        strict = F.filter(base, lambda s: s["kind"] == kind)
+        return _bind(strict, lambda strict: F.filter(spans, lambda s: ~_overlaps(s, strict)))
+
+    for kind in range(len(KINDS)):
+        extra = without(kind, extra)
+    return extra
 
 
 def luhn(digits: Column) -> Column:
@@ -114,7 +183,7 @@ def _accepts(kind: str, span: Column) -> Column:
 
 def _search(text: Column) -> tuple[Column, Column]:
     """Base spans and further proposals of one text."""
-    none = F.array().cast(_SPAN)
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def hinted(hint, spans):
         return F.when(hint, spans).otherwise(none)
@@ -138,7 +207,7 @@ def _sign(yes: Column, no: Column) -> Column:
     return F.when(yes, F.lit("+")).when(no, F.lit("-")).otherwise(F.lit("0"))
 
 
-def _votes(text: Column, s: Column) -> Column:
+def _votes(s: Column) -> Column:
     """The span's class: its kind, length and what each labeler says (+, - or 0)."""
     kind, value, digits = s["kind"], s["text"], _digits(s["text"])
     grouped = F.when(kind == 2, value.rlike("^([0-9]+|[0-9]{4}([ -][0-9]{4}){3})$")) \
@@ -146,10 +215,8 @@ def _votes(text: Column, s: Column) -> Column:
     domain = F.lower(F.regexp_extract(value, r"([A-Za-z]+)$", 1))
     listed = F.when(kind == 0, domain.isin(*TOP_LEVEL)).when(kind == 1, ~value.rlike(RESERVED_NETWORKS)) \
         .when(kind == 2, digits.rlike(CARD_RANGES)).otherwise(~digits.rlike("^(.)\\1+$"))
-    before = F.lower(F.substring(text, F.greatest(s["start"] - 39, F.lit(1)),
-                                 F.least(s["start"], F.lit(40))))
-    around = F.concat(F.when(s["start"] > 0, F.substring(text, s["start"], F.lit(1))).otherwise(" "),
-                      F.lit(" "), F.substring(text, s["end"] + 1, F.lit(1)))
+    before = F.lower(s["before"])
+    around = F.concat(F.right(F.concat(F.lit(" "), s["before"]), F.lit(1)), F.lit(" "), s["after"])
     alone = ~around.rlike("[A-Za-z0-9]")
     return F.concat(
         kind.cast("string"), F.least(F.floor(F.length(value) / 8), F.lit(4)).cast("string"),
@@ -213,17 +280,14 @@ def find_spans(docs: DataFrame, scratch: ScratchArea) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     base, extra = _search(text)
-    found = docs.select("doc_id", text.alias("text"), base.alias("base"), extra.alias("extra"))
-    clear = F.filter("extra", lambda x: ~F.exists(
-        "base", lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-
+    found = docs.select("doc_id", base.alias("base"), extra.alias("extra"))
     def judged(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(
             s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
-            _votes(F.col("text"), s).alias("votes")))
+            _votes(s).alias("votes")))
 
     found = scratch.materialize(
-        found.withColumn("extra", clear)
+        found.withColumn("extra", _apart(F.col("extra"), F.col("base")))
         .select("doc_id", judged(F.col("base")).alias("base"), judged(F.col("extra")).alias("extra")),
         "spans")
     classes = (found.select(F.explode(F.concat("base", "extra")).alias("s"))

@@ -80,6 +80,35 @@ def test_base_spans_match_the_plain_patterns(docs, scratch):
         assert {tuple(s) for s in r["base"]} <= {tuple(s) for s in r["spans"]}
 
 
+def test_texts_with_very_many_spans(spark, scratch):
+    # Made-up addresses and numbers.
+    parts = [f"u{i}@h{i % 7}.org {'x' * (i % 50)} 555-010-{i % 10000:04d}" for i in range(16000)]
+    text = " ".join(parts)
+    rows = personal_data.find_spans(spark.createDataFrame([(1, text)], "doc_id long, text string"), scratch).collect()
+    base = [("email", s["start"], s["end"]) for s in rows[0]["base"]]
+    assert base == brute.base_spans(text) and len(base) == 16000
+    assert len(rows[0]["spans"]) in (16000, 32000)
+
+
+def test_sums_and_overlaps(spark):
+    rnd = random.Random(4)
+    numbers = [rnd.randrange(9) for _ in range(9000)]
+    frame = spark.createDataFrame([(numbers,), ([],), ([5],)], "n array<int>")
+    got = [r[0] for r in frame.select(personal_data.sums_before(F.col("n"))).collect()]
+    assert got == [[sum(numbers[:i]) for i in range(len(numbers))], [], [0]]
+
+    def spans(n, kinds):
+        starts = sorted(rnd.sample(range(0, 4000, 10), n))
+        return [(s, rnd.choice(kinds), s + rnd.randrange(1, 10)) for s in starts]
+
+    base = spans(90, range(4))
+    extra = [(s + rnd.randrange(-15, 15), 0, s + rnd.randrange(16, 40)) for s, *_ in spans(60, [0])]
+    array = "array<struct<start:int,kind:int,end:int>>"
+    left = spark.createDataFrame([(extra, base)], f"e {array}, b {array}").select(
+        personal_data._apart(F.col("e"), F.col("b"))).first()[0]
+    assert [tuple(s) for s in left] == [e for e in extra if not any(b[0] < e[2] and e[0] < b[2] for b in base)]
+
+
 def test_loose_spans_are_proposed_however_they_are_written(spark):
     # Made-up addresses and numbers.
     texts = ["JOHN [AT] EXAMPLE [DOT] COM", "john (at) example (dot) com", "555.010.9999", "(555) 010 9999"]
