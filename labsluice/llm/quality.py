@@ -8,7 +8,8 @@ probability. The mean also shows what is missing: monotonous text sets off few
 filters anywhere.
 
 The network is trained on the driver on a bounded, hash-chosen sample of
-labelled documents and then scores all documents in parallel, in memory that
+labelled documents. Each step sees other chunks of them, drawn from all of a
+text. The network then scores all documents in parallel, in memory that
 doesn't depend on their length.
 
 Defined results for odd input: a null text is scored like an empty one, which
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from labsluice.llm.common import bounded_sample, map_batches
 
 SAMPLE_PER_CLASS = 2500      # labelled documents to learn from, for each label
-SAMPLE_CHUNKS = 16           # chunks of one document seen in training, spread over all of it
+STEP_CHUNKS = 16             # chunks of one document seen in a training step, drawn anew each time
 CHUNK = 512                  # bytes
 GROUP, REACH = 4, 3          # a filter moves by 4 bytes and spans 3 groups of 4
 WIDTH, FILTERS = 6, 24       # numbers per byte; filters
@@ -134,8 +135,10 @@ class Network:
             order = rng.permutation(len(docs))
             for i in range(0, len(order), batch):
                 some = order[i:i + batch]
-                starts = np.cumsum([0] + [len(docs[j]) for j in some[:-1]])
-                g = self.gradients(np.concatenate([docs[j] for j in some]), starts, labels[some], weights[some])
+                seen = [docs[j] if len(docs[j]) <= STEP_CHUNKS
+                        else docs[j][rng.choice(len(docs[j]), STEP_CHUNKS, replace=False)] for j in some]
+                starts = np.cumsum([0] + [len(x) for x in seen[:-1]])
+                g = self.gradients(np.concatenate(seen), starts, labels[some], weights[some])
                 t += 1
                 pace = rate * (1 - epoch / epochs) * np.sqrt(1 - 0.999 ** t) / (1 - 0.9 ** t)
                 for k, x in g.items():
@@ -158,36 +161,22 @@ class Constant:
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network | Constant:
     """Fit a network to ``labels`` (``doc_id, quality``) of documents in ``docs``.
 
-    Reads about ``per_class`` documents of each label; their ids, and nothing
-    larger, are sent to all tasks.
+    Reads the whole texts of about ``per_class`` documents of each label; their
+    ids, and nothing larger, are sent to all tasks.
     """
     chosen = bounded_sample(labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)),
                             "doc_id", "quality", per_class)
-    rows = map_batches(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                       .select("doc_id", "quality", "text"), _spread, "doc_id long, quality int, part binary")
-    found = sorted(rows.collect())                   # about 2 x per_class x SAMPLE_CHUNKS chunks at most
-    y = np.array([r["quality"] for r in found], "f4")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
+    found = sorted((r["doc_id"], r["quality"], r["text"] or "") for r in rows)
+    y = np.array([quality for _, quality, _ in found], "f4")
     if not 0 < y.sum() < len(y):
         return Constant(float(y.mean()) if len(y) else 0.5)
-    parts = [np.frombuffer(r["part"], "u1").reshape(-1, CHUNK + _LAP) for r in found]
-    return Network().fit(parts, y)
-
-
-def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chunks from all over each document, for training."""
-    for batch in batches:
-        parts = []
-        for text in batch.column(2):
-            rows = chunks(text.as_py())
-            at = np.unique(np.linspace(0, len(rows) - 1, SAMPLE_CHUNKS).astype(int))
-            parts.append(rows[at].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1).cast(pa.int32()), pa.array(parts, pa.binary())],
-            ["doc_id", "quality", "part"])
+    return Network().fit([chunks(text) for *_, text in found], y)
 
 
 def score_documents(docs: DataFrame, model: Network | Constant, out: str = "score") -> DataFrame:
-    """``docs`` with the quality score of each whole text added as ``out``."""
+    """``docs`` with the quality score of each whole text as ``out``, in place of any such column."""
+    docs = docs.drop(out)
     sent = docs.sparkSession.sparkContext.broadcast(model)
     column = docs.columns.index("text")
 

@@ -30,8 +30,7 @@ def test_languages_on_held_out_documents(spark, data_root):
 
 def test_models_on_odd_rows(spark, docs, scratch):
     labels = spark.createDataFrame([(1, 1), (2, 1), (99, 0)], "doc_id long, quality int")
-    plain = docs.drop("score")
-    scored = quality.score_documents(plain, quality.train(plain, labels))
+    scored = quality.score_documents(docs, quality.train(docs, labels))
     assert {r["score"] for r in scored.collect()} == {1.0} and scored.count() == len(ROWS)
     found = language.identify(docs, language.learn_profiles(docs, scratch)).collect()
     unknown = {r["doc_id"] for r in found if r["lang_pred"] == language.UNKNOWN}
