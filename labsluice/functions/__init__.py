@@ -1,24 +0,0 @@
-"""Column expressions shared by the pipelines."""
-
-from labsluice.functions.text import (
-    NULL_TOKENS,
-    blank_to_null,
-    exceeds,
-    field,
-    na_tokens_to_null,
-    normalize_name,
-    normalize_name_expr,
-    parse_us_date,
-    plain_digits,
-    split_fields,
-    strip_chars,
-    strip_trailing_cr,
-)
-from labsluice.functions.stamps import archive_name, log_stamp, run_date
-
-__all__ = [
-    "NULL_TOKENS", "blank_to_null", "exceeds", "field", "na_tokens_to_null",
-    "normalize_name", "normalize_name_expr", "parse_us_date", "plain_digits",
-    "split_fields", "strip_chars", "strip_trailing_cr", "archive_name",
-    "log_stamp", "run_date",
-]
