@@ -15,18 +15,20 @@ where it left off, timers included.
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from labsluice.functions.text import field, split_fields, strip_trailing_cr
 from labsluice.plans.listing import route_files
-from labsluice.session import setting, ship_package
+from labsluice.session import setting
 from labsluice.sources.tables import Area, table_path
 from labsluice.streaming.ingest import StreamStore, listing_stream, path_exists
 
@@ -109,7 +111,8 @@ def complete_reports_stream(area: Area, store: StreamStore, timeout_seconds: flo
     reported as unfinished. If its closing line comes later, it is complete after all.
     """
     spark = area.spark
-    ship_package(spark)
+    # Spark also loads the tracker in a process that sees no shipped packages, so its code travels with it.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     text = strip_trailing_cr("text")
     closing = ((F.col("_plate") & (text == PLATE_END))
                | (F.col("_record") & (field(split_fields(text), 0) == RECORD_END)))
