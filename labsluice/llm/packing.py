@@ -6,11 +6,13 @@ is a cutting-stock problem on the histogram of piece lengths. Its size depends
 on the sequence length alone, so it is solved on the driver however large the
 corpus is:
 
-* Lengths are priced, long ones higher per token and all a little higher the
-  more of a length is left. A knapsack table finds the combinations worth most
-  at these prices, one for every length.
-* Each combination is bought in whole sequences, as often as pieces last.
-* Pieces left at the end go where they fit best.
+* A linear program asks for the fewest sequences, in fractions, whose
+  combinations of lengths cover all pieces. Multiplicative weights solve it:
+  each length has a price, a knapsack table finds the combinations worth most,
+  and what they cover gets cheaper for the next round.
+* The fractional solution is rounded. What rounding leaves over is a smaller
+  problem of the same kind and solved again, as long as that helps.
+* The few pieces left at the end go where they fit best.
 
 The plan only says how often each combination occurs. Pieces are numbered
 within their length in parallel, and a piece's number gives its sequence and
@@ -24,7 +26,6 @@ other columns play no part. An empty table gives an empty result.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -39,7 +40,8 @@ from labsluice.operators.lineage import ScratchArea
 
 SEQUENCE = 2048
 CLOSING = 0                  # id put after each document
-_ETA = 0.05                  # how much the prices follow what is uncovered
+_ETA = 0.15                  # how fast a length gets cheaper as it is covered
+_NEAR = 0.005                # share of the best worth that a choice may fall short of
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -57,30 +59,59 @@ class Plan:
         return sum(times for _, times in self.parts)
 
 
-def _best_fills(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """Knapsack table: for every room, the length to put in next (0: leave one place free)."""
+def _price_rooms(lengths: np.ndarray, prices: np.ndarray, capacity: int,
+                 rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Knapsack table: for every room, its best worth and a length to put in next.
+
+    Lengths are given by position, from 1; 0 leaves the room free. Many fillings
+    are worth about the same, so one of the nearly best is drawn for each room:
+    the combinations of a round then share few lengths.
+    """
     worth, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, "i4")
-    fits = np.searchsorted(lengths, np.arange(capacity + 1), "right")
-    for room in range(1, capacity + 1):
-        worth[room] = worth[room - 1]
-        if n := fits[room]:
-            total = worth[room - lengths[:n]] + prices[:n]
-            best = int(total.argmax())
-            if total[best] > worth[room]:
-                worth[room], choice[room] = total[best], lengths[best]
-    return choice
-
-
-def _fill(first: int, choice: np.ndarray, capacity: int) -> tuple[Counter, int]:
-    """The combination around ``first``, and the room it leaves."""
-    items, room, free = Counter({first: 1}), capacity - first, 0
-    while room:
-        if nxt := int(choice[room]):
-            items[nxt] += 1
-            room -= nxt
-        else:
-            free, room = free + 1, room - 1
-    return items, free
+    fits = np.searchsorted(lengths, np.arange(capacity + 1), "right").tolist()
+    draws = rng.random(capacity + 1).tolist()
+    for room in range(int(lengths[0]), capacity + 1):
+        total = worth[room - lengths[:fits[room]]] + prices[:fits[room]]
+        worth[room] = best = total.max()
+        near = (total >= best * (1 - _NEAR)).nonzero()[0]
+        choice[room] = near[int(draws[room] * len(near))] + 1
+    return worth, choice
+
+
+def _combinations(lengths: np.ndarray, choice: np.ndarray, capacity: int) -> np.ndarray:
+    """For each length a combination that holds it, as a row of positions from 1, filled up with 0."""
+    sizes, columns = np.append(0, lengths), [np.arange(len(lengths)) + 1]
+    room = capacity - lengths
+    while (following := choice[room]).any():
+        columns.append(following)
+        room = room - sizes[following]
+    return np.stack(columns, 1)
+
+
+def relax(counts: np.ndarray, capacity: int, rounds: int, seed: int = 0) -> dict[tuple[int, ...], float]:
+    """Solve the linear program: combinations of lengths, longest first, and how many sequences each fills.
+
+    Each round spreads the pieces of a length over the combinations that hold
+    it. The sum of all rounds is scaled to the number of tokens there are.
+    """
+    rng = np.random.default_rng(seed)
+    lengths = np.flatnonzero(counts)
+    pieces, sizes = counts[lengths].astype("f8"), np.append(0, lengths)
+    covered, found = np.zeros(len(lengths)), {}
+    for _ in range(rounds):
+        prices = lengths / capacity * np.exp(-_ETA * (covered - covered.min()))
+        worth, choice = _price_rooms(lengths, prices, capacity, rng)
+        rows = _combinations(lengths, choice, capacity)
+        rows = rows[np.append(0, prices)[rows].sum(1) >= worth[capacity] * (1 - 4 * _NEAR)]
+        uses = np.bincount(rows.ravel(), minlength=len(sizes))[1:]
+        amounts = np.append(np.inf, pieces / np.maximum(uses, 1))[rows].min(1)
+        bought = np.bincount(rows.ravel(), np.repeat(amounts, rows.shape[1]), len(sizes))[1:]
+        covered += bought / pieces
+        for row, amount in zip(np.sort(sizes[rows], 1)[:, ::-1].tolist(), amounts.tolist()):
+            key = tuple(filter(None, row))
+            found[key] = found.get(key, 0.0) + amount
+    scale = (pieces @ lengths) / (covered * pieces @ lengths) if found else 1.0
+    return {key: amount * scale for key, amount in found.items()}
 
 
 def _best_fit(left: np.ndarray, plan: Plan, capacity: int) -> None:
@@ -111,35 +142,37 @@ def _best_fit(left: np.ndarray, plan: Plan, capacity: int) -> None:
             plan.add(lengths, times)
 
 
-def solve(counts: np.ndarray, capacity: int = SEQUENCE, rounds: int = 60) -> Plan:
+def solve(counts: np.ndarray, capacity: int = SEQUENCE, rounds: int = 60, passes: int = 12) -> Plan:
     """Plan the packing of ``counts[l]`` pieces of each length ``l`` up to ``capacity``.
 
-    ``rounds`` bounds the price updates; whatever they leave is still packed.
+    ``rounds`` is the number of price updates for one linear program, ``passes``
+    how often what rounding left over is solved again at most. Whatever they
+    leave is still packed.
     """
-    counts = np.asarray(counts, "i8")
-    left, plan = counts.copy(), Plan()
+    left, plan = np.array(counts, "i8"), Plan()
     if left[capacity]:
         plan.add((capacity,), int(left[capacity]))
         left[capacity] = 0
-    for turn in range(rounds):
-        live = np.flatnonzero(left)
-        if not len(live):
+
+    def buy(combination: tuple[int, ...], times: int) -> None:
+        lengths, each = np.unique(combination, return_counts=True)
+        times = min(times, int((left[lengths] // each).min()))
+        if times:
+            left[lengths] -= each * times
+            plan.add(combination, times)
+
+    for turn in range(passes):
+        before = int(left.sum())
+        if not before:
             break
-        # Long pieces are worth more per token: short ones still fit in later.
-        prices = live ** 1.5 * np.exp(_ETA * left[live] / counts[live])
-        choice = _best_fills(live, prices, capacity)
-        bought = 0
-        for length in live[::-1]:
-            if left[length]:
-                items, free = _fill(int(length), choice, capacity)
-                times = min(int(left[k]) // n for k, n in items.items())
-                if times and free <= turn // 8:
-                    times = -(-times // 2) if turn < rounds // 2 else times
-                    for k, n in items.items():
-                        left[k] -= n * times
-                    plan.add(tuple(sorted(items.elements(), reverse=True)), times)
-                    bought += times
-        if not bought and turn >= 8:
+        solution = relax(left, capacity, rounds, turn)
+        for combination, amount in solution.items():
+            if amount >= 1:
+                buy(combination, int(amount))
+        # Fractions are rounded up while pieces last, those with few and long pieces first: short ones fit in later.
+        for combination in sorted(solution, key=lambda c: (len(c), -c[0])):
+            buy(combination, 1)
+        if left.sum() > 0.9 * before:
             break
     _best_fit(left, plan, capacity)
     return plan

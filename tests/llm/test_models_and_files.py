@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from conftest import ROWS, SCHEMA
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,15 +72,35 @@ def test_added_tokens_in_a_text_are_single_tokens():
         assert list(tokens.encode(encoding, text)) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_plans_come_close_to_the_bound():
-    rng = np.random.default_rng(2)
-    counts = np.bincount(rng.integers(1, 2048, 20000), minlength=2049)
-    plan, packed = packing.solve(counts), np.zeros(2049, int)
+def _histogram(**counts: int) -> np.ndarray:
+    made = np.zeros(2049, "i8")
+    for length, n in counts.items():
+        made[int(length[1:])] = n
+    return made
+
+
+_DRAWN = np.random.default_rng(2)
+
+
+@pytest.mark.parametrize("counts, fewest", [
+    # Mixed lengths: no plan beats the number of tokens.
+    (np.bincount(_DRAWN.integers(1, 2048, 20000), minlength=2049), None),
+    (np.bincount(np.minimum(_DRAWN.lognormal(5.5, 1.2, 20000).astype(int) + 1, 2048), minlength=2049), None),
+    (np.bincount(_DRAWN.integers(600, 1400, 20000), minlength=2049) * 1000, None),
+    # Prices that no sequence exceeds bound these: 1 for 1100, 1/2 for 700, and so on.
+    (_histogram(_1100=4000, _900=3000, _700=5000), 6000),
+    (_histogram(_1025=700, _1024=301), 851),
+    (_histogram(_683=1001), 501),
+    (_histogram(_2048=3, _1=1), 4),
+])
+def test_plans_come_close_to_the_linear_bound(counts, fewest):
+    plan, packed = packing.solve(counts), np.zeros(2049, "i8")
     for lengths, times in plan.parts:
         assert sum(lengths) <= 2048
         np.add.at(packed, list(lengths), times)
     assert (packed == counts).all()
-    assert plan.sequences <= 1.01 * (counts @ np.arange(2049)) / 2048
+    bound = fewest or (counts @ np.arange(2049)) / 2048
+    assert bound <= plan.sequences <= 1.01 * bound + 1
 
 
 def test_archives_read_back(spark, scratch, tmp_dir):
