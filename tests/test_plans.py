@@ -4,11 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from areas import AreaBuilder
+from pyspark.sql import functions as F
 
 from labsluice import jobs
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
+from labsluice.sources import lines
 from labsluice.sources.tables import Area
 
 RUN = dt.datetime(2020, 7, 1, 9, 0, 0)
@@ -45,12 +48,23 @@ def test_lines_are_dealt_out_by_bucket_between_join_and_window(spark, data_root)
     from labsluice.sources.lines import ranked_lines
 
     sf = os.path.join(data_root, "sf0.001")
-    files, lines = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("report_files", "report_lines"))
+    files, text = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("report_files", "report_lines"))
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = ranked_lines(files, lines)._jdf.queryExecution().executedPlan().toString()
+        plan = ranked_lines(files, text)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     window, dealt, join = (plan.index(x) for x in ("Window [", "REPARTITION_BY_COL", "report_lines"))
     assert window < dealt < join
+
+
+def test_long_line_tables_are_dealt_to_more_tasks(spark, tmp_dir, monkeypatch):
+    b = AreaBuilder()
+    for i in range(40):
+        for folder in ("/drop/s01/Evolis/", "/drop/s01/PR4100/"):
+            b.text_file(folder, f"r{i}.txt", ["line"] * 20)
+    area = Area(spark, b.write(tmp_dir))
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 20)
+    for pipeline in (PlateReport, RecordBlocks):
+        assert pipeline(area, RUN).ranked.select(F.spark_partition_id()).distinct().count() > 10
