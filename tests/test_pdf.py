@@ -3,11 +3,12 @@
 import datetime as dt
 import zlib
 
+import pandas as pd
 import pytest
 from areas import AreaBuilder
 
 from labsluice import jobs
-from labsluice.sources.pdf import PdfError, extract_pdf_tables, extract_tables
+from labsluice.sources.pdf import PdfError, _extract, extract_pdf_tables, extract_tables
 
 
 def _pdf(content: bytes, compress=False) -> bytes:
@@ -73,6 +74,12 @@ def test_bad_documents_become_error_rows(spark):
         extract_pdf_tables(b"%PDF-1.4\n1 0 obj\n<< /Filter /LZWDecode >>\nstream\nxx\nendstream\nendobj")
 
 
+def test_rows_are_passed_on_document_by_document():
+    good = _pdf(b"\n".join(_grid((2, 1), texts={(0, 0): b"(x)"})))
+    parts = _extract(iter([pd.DataFrame({"doc_id": [1, 2, 3], "content": [good, b"junk", good]})]))
+    assert [list(p["doc_id"]) for p in parts] == [[1, 1], [2], [3, 3]]
+
+
 def test_enrollment_rows_come_from_the_documents(spark, tmp_dir):
     b = AreaBuilder()
     root = b.write(tmp_dir)
