@@ -22,6 +22,7 @@ from labsluice.streaming.ingest import (
     _append_ledger,
     _consume,
     _write_batch,
+    write_outputs,
 )
 
 BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -57,7 +58,7 @@ def ingest_folders(spark: SparkSession, drop_folders: DataFrame, store: StreamSt
         "report_files": listing_rows(spark.createDataFrame([], BINARY_SCHEMA)),
         "report_lines": spark.createDataFrame([], "file_id long, line_no long, text string"),
         "ingest_ledger": ledger})
-    rows0, _ = pipeline(empty, run_ts, select(empty.report_files, empty))
+    rows0, *_ = pipeline(empty, run_ts, select(empty.report_files, empty))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if store.committed(batch_id):
@@ -73,9 +74,7 @@ def ingest_folders(spark: SparkSession, drop_folders: DataFrame, store: StreamSt
         files = _consume(store, area, select(listing, area), batch_id, run_ts)
         _write_batch(files, store.path("deliveries", f"_batch={batch_id}"))
         files = spark.read.parquet(store.path("deliveries", f"_batch={batch_id}"))
-        rows, rejects = pipeline(area, run_ts, files)
-        _write_batch(rejects, store.path("rejects", f"_batch={batch_id}"))
-        _write_batch(rows, store.path("rows", f"_batch={batch_id}"))
+        write_outputs(store, batch_id, *pipeline(area, run_ts, files))
         _append_ledger(store, files, batch_id, run_ts)
         store.commit(batch_id)
 
