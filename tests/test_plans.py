@@ -11,6 +11,7 @@ from labsluice import jobs
 from labsluice.plans.forms import EnrollmentForms
 from labsluice.plans.plate import PlateReport
 from labsluice.plans.records import RecordBlocks
+from labsluice.session import setting
 from labsluice.sources import lines
 from labsluice.sources.tables import Area
 
@@ -59,6 +60,17 @@ def test_lines_are_dealt_out_by_bucket_between_join_and_window(spark, data_root)
     assert window < dealt < join
 
 
+@pytest.mark.parametrize("pipeline", (PlateReport, RecordBlocks))
+def test_no_task_gets_all_lines_of_a_file(spark, data_root, pipeline):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = _plan(pipeline(Area(spark, os.path.join(data_root, "sf0.001")), RUN).load()).splitlines()
+    scans = [i for i, line in enumerate(plan) if "FileScan" in line and ",text#" in line]
+    assert scans
+    for i in scans:
+        first_shuffle = next(line for line in reversed(plan[:i]) if "Exchange" in line)
+        assert "_bkt" in first_shuffle
+
+
 def test_long_line_tables_are_dealt_to_more_tasks(spark, tmp_dir, monkeypatch):
     b = AreaBuilder()
     for i in range(40):
